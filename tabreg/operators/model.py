@@ -106,6 +106,11 @@ class PriceModel:
             indexer = indexer.copy().setHandleInvalid(handle_invalid)
         return indexer, self.assembler
 
+    def encode(self, df: DataFrame, handle_invalid: str | None = None) -> DataFrame:
+        """Append the category code columns only."""
+        indexer, _ = self._stages(handle_invalid)
+        return indexer.transform(df)
+
     def features(self, df: DataFrame, handle_invalid: str | None = None) -> DataFrame:
         """Encode and assemble ``df``: appends the code columns and ``features``.
 

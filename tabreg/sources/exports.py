@@ -53,7 +53,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``export_id, line_no, line, header``: one row per line, with the
     file's first line alongside.
     """
-    files = spark.read.schema(EXPORT_FILE_SCHEMA).option("wholetext", "true").text(folder)
+    files = spark.read.schema(EXPORT_FILE_SCHEMA).text(folder, wholetext=True)
     return explode_export_files(files)
 
 
