@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,18 +90,18 @@ class PriceModel:
 
     @property
     def labels(self) -> dict[str, list[str]]:
+        if not isinstance(self.indexer, StringIndexerModel):
+            return {}
         return indexer_labels(self.indexer)
 
     @property
     def bins(self) -> int:
         return int(self.trees.getOrDefault("maxBins"))
 
-    @property
-    def handle_invalid(self) -> str:
-        return self.indexer.getHandleInvalid()
-
     def _stages(self, handle_invalid: str | None):
         indexer = self.indexer
+        if not isinstance(indexer, StringIndexerModel):
+            return indexer, self.assembler
         if handle_invalid is not None and handle_invalid != indexer.getHandleInvalid():
             indexer = indexer.copy().setHandleInvalid(handle_invalid)
         return indexer, self.assembler
@@ -145,13 +145,28 @@ class PriceModel:
     def load(cls, path: str) -> "PriceModel":
         pipeline = PipelineModel.load(path)
         indexer, asm, trees = pipeline.stages
-        cats = tuple(indexer.getInputCols())
-        index_cols = set(indexer.getOutputCols())
+        if isinstance(indexer, StringIndexerModel):
+            cats, index_cols = tuple(indexer.getInputCols()), set(indexer.getOutputCols())
+        else:
+            cats, index_cols = (), set()
         numeric = tuple(c for c in asm.getInputCols() if c not in index_cols)
         spec = FeatureSpec(label=trees.getLabelCol(), categorical=cats, numeric=numeric)
         return cls(pipeline, spec)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a fit at least one partition per core.
+
+    Tree fits run several passes per tree level over their input; a small
+    input file read as one partition would run every pass as a single task.
+    Inputs that already have enough partitions are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def bins_needed(levels: dict[str, int], handle_invalid: str) -> dict[str, int]:
     extra = 1 if handle_invalid == "keep" else 0
     return {c: n + extra for c, n in levels.items()}
@@ -176,11 +191,14 @@ def fit_price_model(
     """
     rows = train.select(*dict.fromkeys(spec.features + (spec.label,)))
     if persist:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if indexer is None:
+        if indexer is None and spec.categorical:
             indexer = fit_indexer(rows, spec.categorical, handle_invalid=handle_invalid)
-        levels = {c: len(v) for c, v in indexer_labels(indexer).items()}
+        elif indexer is None:
+            # No categorical columns: an identity stage keeps the pipeline shape.
+            indexer = SQLTransformer(statement="SELECT * FROM __THIS__")
+        levels = {c: len(v) for c, v in indexer_labels(indexer).items()} if spec.categorical else {}
         needed = bins_needed(levels, handle_invalid)
         short = {c: n for c, n in needed.items() if n > settings.max_bins}
         if strict_bins and short:

@@ -48,39 +48,16 @@ _INT_TYPES = {"id": "bigint", "weight": "int", "price": "int"}
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every export file under ``folder`` as numbered lines.
+    """Read every export file under ``folder`` as parsed, numbered lines.
 
-    Returns ``export_id, line_no, line, header``: one row per line, with the
-    file's first line alongside.
+    Returns one row per line: export_id, line_no, line, text (the line
+    without byte-order mark and trailing CR), fields (the line split into
+    CSV fields), header_text and names (the file's header and its fields).
     """
     files = spark.read.schema(EXPORT_FILE_SCHEMA).text(folder, wholetext=True)
     return explode_export_files(files)
 
 
-def explode_export_files(files: DataFrame) -> DataFrame:
-    """Turn whole-file rows ``(value, export_id)`` into numbered lines."""
-    text = F.col("value")
-    parts = F.split(text, "\n", -1)
-    # A file that ends with a newline has an empty element after it.
-    n_lines = F.size(parts) - F.when(text.endswith("\n"), 1).otherwise(0)
-    lines = F.slice(parts, 1, F.greatest(n_lines, F.lit(0)))
-    return (
-        files.select(
-            "export_id",
-            F.element_at(parts, 1).alias("header"),
-            F.posexplode(lines).alias("pos", "line"),
-        )
-        .select("export_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header")
-    )
-
-
-def attach_headers(lines: DataFrame) -> DataFrame:
-    """For lines held as rows ``(export_id, line_no, line)``: add each
-    export's first line as ``header`` (one shuffle on export_id)."""
-    headers = lines.where(F.col("line_no") == 1).select("export_id", F.col("line").alias("header"))
-    return lines.join(headers, "export_id", "left")
-
-
 def split_fields(text: Column) -> Column:
     """Split one CSV line into its fields (see module rules)."""
     return F.transform(F.split(text, _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
@@ -97,36 +74,83 @@ def _clean(text: Column, first: Column) -> Column:
     return F.regexp_replace(no_bom, "\r$", "")
 
 
+def _parsed_line(line: Column, first: Column) -> Column:
+    text = _clean(line, first)
+    return F.struct(line.alias("line"), text.alias("text"), split_fields(text).alias("fields"))
+
+
+def explode_export_files(files: DataFrame) -> DataFrame:
+    """Turn whole-file rows ``(value, export_id)`` into parsed lines.
+
+    Each line is split into fields inside the generator, once per line; the
+    generator's output is a barrier that later filters cannot inline the
+    split through.
+    """
+    text = F.col("value")
+    parts = F.split(text, "\n", -1)
+    # A file that ends with a newline has an empty element after it.
+    n_lines = F.size(parts) - F.when(text.endswith("\n"), 1).otherwise(0)
+    per_file = files.select("export_id", F.slice(parts, 1, F.greatest(n_lines, F.lit(0))).alias("lines"))
+    header = _clean(F.element_at("lines", 1), F.lit(True))
+    per_file = per_file.select(
+        "export_id", "lines", header.alias("header_text"), split_fields(header).alias("names")
+    )
+    parsed = F.transform("lines", lambda line, i: _parsed_line(line, i == 0))
+    return per_file.select(
+        "export_id", "header_text", "names", F.posexplode(parsed).alias("pos", "p")
+    ).select(
+        "export_id",
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        "p.line",
+        "p.text",
+        "p.fields",
+        "header_text",
+        "names",
+    )
+
+
+def parse_line_rows(lines: DataFrame) -> DataFrame:
+    """For lines held as rows ``(export_id, line_no, line)``: attach each
+    export's first line as its header (one shuffle on export_id) and parse
+    every line, giving the columns of ``read_export_files``."""
+    headers = lines.where(F.col("line_no") == 1).select(
+        "export_id", _clean(F.col("line"), F.lit(True)).alias("header_text")
+    )
+    rows = lines.join(headers, "export_id", "left")
+    one = F.array(
+        F.struct(
+            _parsed_line(F.col("line"), F.col("line_no") == 1).alias("p"),
+            split_fields(F.col("header_text")).alias("names"),
+        )
+    )
+    return rows.select("export_id", "line_no", "header_text", F.explode(one).alias("x")).select(
+        "export_id", "line_no", "x.p.line", "x.p.text", "x.p.fields", "header_text", "x.names"
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` (header, blank, repeated_header, data) and the fields of
     each line mapped to the listing columns by the file's header.
 
-    Input columns: export_id, line_no, line, header.  Output columns:
+    Input: parsed lines as from ``read_export_files``.  Output columns:
     export_id, line_no, line, kind, n_fields and one STRING column per
     listing column (null when the line does not have exactly seven fields).
     """
-    text = _clean(F.col("line"), F.col("line_no") == 1)
-    header = _clean(F.col("header"), F.lit(True))
+    text = F.col("text")
     kind = (
         F.when(F.col("line_no") == 1, "header")
         .when(text == "", "blank")
-        .when(text == header, "repeated_header")
+        .when(text == F.col("header_text"), "repeated_header")
         .otherwise("data")
     )
-    staged = lines.select(
-        "export_id",
-        "line_no",
-        "line",
-        kind.alias("kind"),
-        split_fields(text).alias("fields"),
-        split_fields(header).alias("names"),
-    )
     seven = F.size("fields") == len(LISTING_COLUMNS)
     cols = []
     for name in LISTING_COLUMNS:
         pos = F.array_position("names", name).cast("int")
         cols.append(F.when(seven & (pos > 0), F.element_at("fields", pos)).alias(name))
-    return staged.select("export_id", "line_no", "line", "kind", F.size("fields").alias("n_fields"), *cols)
+    return lines.select(
+        "export_id", "line_no", "line", kind.alias("kind"), F.size("fields").alias("n_fields"), *cols
+    )
 
 
 def _fits(c: Column, sql_type: str) -> Column:
