@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -28,3 +29,16 @@ def assemble_features(df: DataFrame, spec: FeatureSpec = LISTING_SPEC) -> DataFr
 def features_array(col: str = "features") -> Column:
     """A vector column as ARRAY<DOUBLE> (dense, for comparison and export)."""
     return vector_to_array(col, "float64")
+
+
+def fit_feature_pipeline(
+    train: DataFrame, spec: FeatureSpec = LISTING_SPEC, handle_invalid: str = "error"
+) -> PipelineModel:
+    """Fit the encoders on ``train`` and chain them with the assembler, as one
+    reusable transform (codes, then ``features``).  The regressor is added
+    as a last stage by the model fit."""
+    from tabreg.operators.indexing import check_levels, fit_indexer
+
+    check_levels(train, spec.categorical)
+    indexer = fit_indexer(train, spec.categorical, handle_invalid)
+    return PipelineModel(stages=[indexer, assembler(spec)])

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.operators.assembly import assembler
-from tabreg.operators.indexing import fit_indexer, indexer_labels
+from tabreg.operators.indexing import check_levels, fit_indexer, indexer_labels
 from tabreg.spec import LISTING_SPEC, FeatureSpec
 
 
@@ -194,6 +194,7 @@ def fit_price_model(
         rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if indexer is None and spec.categorical:
+            check_levels(rows, spec.categorical)
             indexer = fit_indexer(rows, spec.categorical, handle_invalid=handle_invalid)
         elif indexer is None:
             # No categorical columns: an identity stage keeps the pipeline shape.

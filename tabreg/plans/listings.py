@@ -19,7 +19,7 @@ from tabreg.functions.time import utc_month
 from tabreg.operators import profiling
 from pyspark.ml import PipelineModel
 
-from tabreg.operators.assembly import assembler, features_array
+from tabreg.operators.assembly import assembler, features_array, fit_feature_pipeline
 from tabreg.operators.indexing import fit_indexer, vocabulary_table
 from tabreg.operators.metrics import regression_metrics
 from tabreg.operators.model import DEFAULT_SETTINGS, PriceModel, TreeSettings, fit_price_model
@@ -122,8 +122,8 @@ def feature_encoder_apply(spark: SparkSession, base: str) -> DataFrame:
     listings with non-null weight (null or unseen categories get the extra
     code).  The fitted encoders are saved for reuse."""
     train, _ = usable_split(spark, base)
-    indexer = fit_indexer(train, CATEGORIES, handle_invalid="keep")
-    encoder = PipelineModel(stages=[indexer, assembler(LISTING_SPEC)])
+    encoder = fit_feature_pipeline(train, LISTING_SPEC, handle_invalid="keep")
+    indexer = encoder.stages[0]
     path = f"{job_dir(spark, 'feature_encoder')}/encoder"
     encoder.write().save(path)
     encoder = PipelineModel.load(path)
