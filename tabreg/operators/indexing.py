@@ -4,21 +4,22 @@ Codes are 0.0, 1.0, ... by row count descending; equal counts are ordered
 by label ascending (code-point order, so upper case sorts first).  Labels
 are compared exactly.  Nulls get no code.
 
-Two forms exist: ``vocabulary_table`` is a distributed report (a partial
-count per label, then one small ranking per column over the distinct
-labels); ``fit_indexer`` fits the stock ``StringIndexer`` that the model
-pipeline uses, whose labels travel with the model to the executors.
+``vocabulary_table`` computes them with a partial count per label and one
+small ranking per column over the distinct labels.  ``fit_indexer`` turns
+that table into stock ``StringIndexerModel`` stages that the model pipeline
+uses, whose labels travel with the model to the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Upper bound on the levels of one categorical column.  Vocabularies are
 # collected into the model and shipped with every task, so their size is
-# checked before fitting.
+# bounded when they are collected.
 MAX_LEVELS = 100_000
 
 
@@ -51,37 +52,54 @@ class TooManyLevels(ValueError):
     pass
 
 
-def check_levels(df: DataFrame, cols: list[str] | tuple[str, ...], limit: int = MAX_LEVELS) -> None:
-    """Raise when a column may have more than ``limit`` distinct values.
-
-    Uses one approximate-distinct pass (HyperLogLog, partially aggregated),
-    so the check itself never gathers values on the driver.
-    """
-    row = df.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in cols]).first()
-    over = {c: row[c] for c in cols if row[c] > limit}
-    if over:
-        raise TooManyLevels(f"categorical columns exceed {limit} levels: {over}")
-
-
 def fit_indexer(
     df: DataFrame,
     cols: list[str] | tuple[str, ...],
     handle_invalid: str = "error",
     suffix: str = "Index",
-) -> StringIndexerModel:
-    """Fit one multi-column ``StringIndexer`` (a single counting pass)."""
-    indexer = StringIndexer(
-        inputCols=list(cols),
-        outputCols=[f"{c}{suffix}" for c in cols],
-        stringOrderType="frequencyDesc",
-        handleInvalid=handle_invalid,
-    )
-    return indexer.fit(df)
+    max_levels: int = MAX_LEVELS,
+) -> PipelineModel:
+    """Fit the vocabularies of ``cols``: one ``StringIndexerModel`` per column,
+    chained in a ``PipelineModel``.
+
+    The vocabularies come from ``vocabulary_table`` (one distributed
+    counting pass, the same order as the vocabulary reports) and are
+    collected under a row limit, so an unexpectedly wide column raises
+    instead of filling the driver.  Each column gets its own single-column
+    model, so the extra code of a null or unseen value is that column's own
+    number of labels.
+    """
+    cols = list(cols)
+    cap = max_levels * len(cols)
+    rows = vocabulary_table(df, cols).select("column_name", "label", "code").limit(cap + 1).collect()
+    labels: dict[str, list[tuple[float, str]]] = {c: [] for c in cols}
+    for r in rows:
+        labels[r.column_name].append((r.code, r.label))
+    wide = {c: len(v) for c, v in labels.items() if len(v) > max_levels}
+    if len(rows) > cap or wide:
+        raise TooManyLevels(f"categorical columns exceed {max_levels} levels: {wide or cols}")
+    stages = [
+        StringIndexerModel.from_labels(
+            [label for _, label in sorted(labels[c])], inputCol=c, outputCol=f"{c}{suffix}",
+            handleInvalid=handle_invalid,
+        )
+        for c in cols
+    ]
+    return PipelineModel(stages=stages)
+
+
+def indexer_labels(model: PipelineModel) -> dict[str, list[str]]:
+    """Vocabulary of each input column, in code order."""
+    return {m.getInputCol(): list(m.labels) for m in model.stages}
 
 
-def indexer_labels(model: StringIndexerModel) -> dict[str, list[str]]:
-    """Vocabulary of each input column, in code order."""
-    return dict(zip(model.getInputCols(), model.labelsArray))
+def with_handle_invalid(model: PipelineModel, handle_invalid: str) -> PipelineModel:
+    """The same vocabularies with another treatment of null or unseen values."""
+    return PipelineModel(stages=[m.copy().setHandleInvalid(handle_invalid) for m in model.stages])
+
+
+def handle_invalid_of(model: PipelineModel) -> str | None:
+    return model.stages[0].getHandleInvalid() if model.stages else None
 
 
 def index_columns(

@@ -1,7 +1,7 @@
 """Gradient-boosted regression trees over encoded listings.
 
 A fitted ``PriceModel`` is a stock ``PipelineModel`` of three stages: one
-multi-column ``StringIndexerModel``, a ``VectorAssembler`` and a
+``PipelineModel`` of per-column ``StringIndexerModel``s, a ``VectorAssembler`` and a
 ``GBTRegressionModel``.  Vocabularies and trees are fitted on training rows
 only.  Scoring is a map-side projection (no shuffle) that runs in the JVM.
 
@@ -18,13 +18,13 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.operators.assembly import assembler
-from tabreg.operators.indexing import check_levels, fit_indexer, indexer_labels
+from tabreg.operators.indexing import fit_indexer, handle_invalid_of, indexer_labels, with_handle_invalid
 from tabreg.spec import LISTING_SPEC, FeatureSpec
 
 
@@ -77,7 +77,7 @@ class PriceModel:
     spec: FeatureSpec
 
     @property
-    def indexer(self) -> StringIndexerModel:
+    def indexer(self) -> PipelineModel:
         return self.pipeline.stages[0]
 
     @property
@@ -90,7 +90,7 @@ class PriceModel:
 
     @property
     def labels(self) -> dict[str, list[str]]:
-        if not isinstance(self.indexer, StringIndexerModel):
+        if not isinstance(self.indexer, PipelineModel):
             return {}
         return indexer_labels(self.indexer)
 
@@ -100,10 +100,10 @@ class PriceModel:
 
     def _stages(self, handle_invalid: str | None):
         indexer = self.indexer
-        if not isinstance(indexer, StringIndexerModel):
+        if not isinstance(indexer, PipelineModel):
             return indexer, self.assembler
-        if handle_invalid is not None and handle_invalid != indexer.getHandleInvalid():
-            indexer = indexer.copy().setHandleInvalid(handle_invalid)
+        if handle_invalid is not None and handle_invalid != handle_invalid_of(indexer):
+            indexer = with_handle_invalid(indexer, handle_invalid)
         return indexer, self.assembler
 
     def encode(self, df: DataFrame, handle_invalid: str | None = None) -> DataFrame:
@@ -145,8 +145,9 @@ class PriceModel:
     def load(cls, path: str) -> "PriceModel":
         pipeline = PipelineModel.load(path)
         indexer, asm, trees = pipeline.stages
-        if isinstance(indexer, StringIndexerModel):
-            cats, index_cols = tuple(indexer.getInputCols()), set(indexer.getOutputCols())
+        if isinstance(indexer, PipelineModel):
+            cats = tuple(m.getInputCol() for m in indexer.stages)
+            index_cols = {m.getOutputCol() for m in indexer.stages}
         else:
             cats, index_cols = (), set()
         numeric = tuple(c for c in asm.getInputCols() if c not in index_cols)
@@ -179,7 +180,7 @@ def fit_price_model(
     handle_invalid: str = "skip",
     strict_bins: bool = False,
     persist: bool = True,
-    indexer: StringIndexerModel | None = None,
+    indexer: PipelineModel | None = None,
 ) -> PriceModel:
     """Fit vocabularies, assembler and boosted trees on ``train``.
 
@@ -194,7 +195,6 @@ def fit_price_model(
         rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if indexer is None and spec.categorical:
-            check_levels(rows, spec.categorical)
             indexer = fit_indexer(rows, spec.categorical, handle_invalid=handle_invalid)
         elif indexer is None:
             # No categorical columns: an identity stage keeps the pipeline shape.

@@ -20,7 +20,7 @@ from tabreg.operators import profiling
 from pyspark.ml import PipelineModel
 
 from tabreg.operators.assembly import assembler, features_array, fit_feature_pipeline
-from tabreg.operators.indexing import fit_indexer, vocabulary_table
+from tabreg.operators.indexing import fit_indexer, indexer_labels, vocabulary_table
 from tabreg.operators.metrics import regression_metrics
 from tabreg.operators.model import DEFAULT_SETTINGS, PriceModel, TreeSettings, fit_price_model
 from tabreg.operators.splitting import keyed_sides, train_test_split
@@ -129,7 +129,7 @@ def feature_encoder_apply(spark: SparkSession, base: str) -> DataFrame:
     encoder = PipelineModel.load(path)
     new = read_table(spark, base, "gem_unpriced").where(F.col("weight").isNotNull())
     unseen = sum(
-        (F.col(f"{c}Index") == float(len(labels))).cast("int") for c, labels in zip(CATEGORIES, indexer.labelsArray)
+        (F.col(f"{c}Index") == float(len(labels))).cast("int") for c, labels in indexer_labels(indexer).items()
     )
     return encoder.transform(new).select("id", features_array().alias("features"), unseen.cast("int").alias("unseen"))
 
