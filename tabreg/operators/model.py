@@ -138,7 +138,8 @@ class PriceModel:
         return total.cast("int")
 
     def save(self, path: str) -> str:
-        self.pipeline.write().overwrite().save(path)
+        """Write the model to a new folder (an existing one is an error)."""
+        self.pipeline.write().save(path)
         return path
 
     @classmethod

@@ -29,7 +29,7 @@ def tree_table(spark: SparkSession, model: PriceModel, path: str) -> DataFrame:
     left), categories (categorical splits: labels that go left), prediction,
     gain, impurity and rows (training rows reaching the node).
     """
-    model.trees.write().overwrite().save(path)
+    model.trees.write().save(path)
     nodes = spark.read.parquet(f"{path}/data")
     weights = spark.read.parquet(f"{path}/treesMetadata").select(
         F.col("_1").alias("tree"), F.col("_3").alias("tree_weight")

@@ -25,12 +25,13 @@ def run_available(query: StreamingQuery) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Idempotent micro-batch output: a replayed batch overwrites its own
-    folder, so the result is the same however often a batch runs."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    """Append a micro-batch's output tagged with its batch id.  A replayed
+    batch appends the same rows again; readers collapse them."""
+    df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
 
 def latest_per_key(df: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """For upsert-style batch outputs: each key's values from its latest batch."""
+    """For upsert-style batch outputs: each key's values from its latest
+    batch (copies from a replayed batch are identical)."""
     latest = F.max_by(F.struct(*values), F.col("batch"))
     return df.groupBy(key).agg(latest.alias("v")).select(key, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -2,10 +2,9 @@
 
 The file source remembers in its checkpoint which files it has read, so
 each file is processed once across runs.  Every micro-batch parses its
-files and writes the typed lines and the rejected lines partitioned by
-``export_id`` with dynamic partition overwrite: an export is one file, so
-replaying a batch, or the same export landing again, rewrites that
-export's partition with the same rows instead of adding copies.
+files and appends the typed lines and the rejected lines.  Lines are keyed
+by (export_id, line_no): a replayed batch, or the same export landing
+again, appends identical rows, which readers collapse to one.
 """
 
 from __future__ import annotations
@@ -20,12 +19,7 @@ def _write_exports(batch: DataFrame, table: str, quarantine: str) -> None:
     lines = explode_export_files(batch).dropDuplicates(["export_id", "line_no"])
     loaded, rejected = parse_exports(lines)
     for df, path in ((loaded, table), (rejected, quarantine)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("export_id")
-            .parquet(path)
-        )
+        df.write.mode("append").parquet(path)
 
 
 def load_exports_stream(
@@ -50,9 +44,14 @@ def load_exports_stream(
     run_available(query)
 
 
+def read_rejected(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Rejected lines with their reasons, one row per (export_id, line_no)."""
+    return spark.read.parquet(quarantine).dropDuplicates(["export_id", "line_no"])
+
+
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
-    """The loaded listings table in the listing line column order."""
-    df = spark.read.parquet(table)
+    """The loaded listings table, one row per (export_id, line_no)."""
+    df = spark.read.parquet(table).dropDuplicates(["export_id", "line_no"])
     return df.select(
-        df["export_id"].cast("bigint").alias("export_id"), "line_no", "id", "material", "shape", "weight", "brand", "shop", "price"
+        "export_id", "line_no", "id", "material", "shape", "weight", "brand", "shop", "price"
     )
