@@ -160,11 +160,10 @@ def metrics_by_shop(spark: SparkSession, base: str) -> DataFrame:
 def metrics_by_brand(spark: SparkSession, base: str) -> DataFrame:
     """Held-out errors per raw brand value, with each brand's share of rows."""
     _, scored = default_holdout(spark, base)
-    per = regression_metrics(scored, by=("brand",), metrics=("n", "rmse", "mae"))
-    total = scored.agg(F.count(F.lit(1)).alias("total"))
-    return per.crossJoin(F.broadcast(total)).select(
-        "brand", "n", "rmse", "mae", (F.col("n") / F.col("total")).alias("share")
-    )
+    # One row per brand: small enough to keep while its total is summed.
+    per = regression_metrics(scored, by=("brand",), metrics=("n", "rmse", "mae")).cache()
+    total = per.agg(F.sum("n")).first()[0]
+    return per.select("brand", "n", "rmse", "mae", (F.col("n") / F.lit(total)).alias("share"))
 
 
 def worst_predictions(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
@@ -213,10 +212,11 @@ def time_split_drift(spark: SparkSession, base: str, cut: datetime = datetime(20
 def mean_baseline_metrics(spark: SparkSession, base: str) -> DataFrame:
     """The training mean as the prediction for every test row."""
     train, test = usable_split(spark, base)
-    mean = train.agg(F.avg(F.col("price").cast("double")).alias("train_mean"))
-    scored = test.crossJoin(F.broadcast(mean)).withColumn("prediction", F.col("train_mean"))
+    # The mean is one scalar from one aggregate row.
+    mean = F.lit(train.agg(F.avg(F.col("price").cast("double"))).first()[0]).cast("double")
+    scored = test.withColumn("prediction", mean)
     m = regression_metrics(scored, metrics=("n", "rmse", "mse", "mae", "r2"))
-    return m.crossJoin(F.broadcast(mean)).select("n", "train_mean", "rmse", "mse", "mae", "r2")
+    return m.select("n", mean.alias("train_mean"), "rmse", "mse", "mae", "r2")
 
 
 def model_save_reload(spark: SparkSession, base: str) -> DataFrame:

@@ -165,3 +165,21 @@ def test_saved_model_predicts_identically(spark, small_dir, tmp_path):
     a = [r.prediction for r in model.predict(test, "skip").orderBy("id").collect()]
     b = [r.prediction for r in reloaded.predict(test, "skip").orderBy("id").collect()]
     assert a == b and reloaded.spec == model.spec and reloaded.labels == model.labels
+
+
+def test_brand_breakdown_matches_predictions(spark, small_dir):
+    from tabreg.plans import listings
+
+    preds = listings.holdout_predictions(spark, small_dir).toPandas()
+    preds["sq"] = (preds["price"].astype(float) - preds["prediction"]) ** 2
+    preds["brand"] = preds["brand"].fillna("<null>")
+    expected = preds.groupby("brand").agg(n=("sq", "size"), mse=("sq", "mean"))
+    got = listings.metrics_by_brand(spark, small_dir).toPandas()
+    got["brand"] = got["brand"].fillna("<null>")
+    got = got.set_index("brand")
+    assert sorted(got.index) == sorted(expected.index)
+    assert got["share"].sum() == pytest.approx(1.0)
+    for brand, row in expected.iterrows():
+        assert got.loc[brand, "n"] == row["n"]
+        assert got.loc[brand, "rmse"] == pytest.approx(math.sqrt(row["mse"]))
+        assert got.loc[brand, "share"] == pytest.approx(row["n"] / len(preds))
