@@ -1,9 +1,10 @@
 """Shop CSV exports: one CSV file per export, each with its own header order.
 
-Exports are small files (tens to thousands of lines) written by many shops,
-so each file is read whole (``wholetext``) and exploded into numbered lines
-on the executors.  That keeps every line next to its file's header with no
-join and no shuffle, and numbers lines exactly as they stand in the file.
+Batch jobs read exports line by line and number the lines per file split
+(see ``read_export_files``), so export size is not limited by what one task
+can hold.  The streaming loader reads each newly landed file whole
+(``wholetext``) and explodes it into numbered lines on the executors, which
+keeps every line next to its file's header with no join and no shuffle.
 
 Parsing rules:
 
@@ -23,7 +24,7 @@ Every other data line is rejected with the first failing reason of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,9 +54,59 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     Returns one row per line: export_id, line_no, line, text (the line
     without byte-order mark and trailing CR), fields (the line split into
     CSV fields), header_text and names (the file's header and its fields).
+
+    Files are read line by line, so a file larger than one split is read
+    by several tasks.  Each line carries its file and the start of the
+    split it came from; one aggregate row per (file, split) gives the split's
+    first row id, its line count and its first line.  From those, every
+    split learns how many lines precede it in its file and the file's
+    header (the first line of split 0).  Joining that table back on
+    (file, split) numbers the lines; no join key holds more than one
+    split's lines, so a very large export does not pile onto one task.
+    The line reader drops a leading byte-order mark from the raw first line.
     """
-    files = spark.read.schema(EXPORT_FILE_SCHEMA).text(folder, wholetext=True)
-    return explode_export_files(files)
+    raw = (
+        spark.read.schema(EXPORT_FILE_SCHEMA)
+        .option("lineSep", "\n")
+        .text(folder)
+        .select(
+            "export_id",
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            # Increasing within a task, hence in file order within a split.
+            F.monotonically_increasing_id().alias("row_id"),
+        )
+    )
+    splits = raw.groupBy("file", "split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("row_id").alias("first_row"),
+        F.min_by("line", "row_id").alias("first_line"),
+    )
+    in_file = Window.partitionBy("file").orderBy("split")
+    splits = splits.select(
+        "file",
+        "split",
+        "first_row",
+        F.coalesce(F.sum("n").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.first("first_line").over(in_file).alias("header_line"),
+    )
+    numbered = raw.join(splits, ["file", "split"]).select(
+        "export_id",
+        (F.col("before") + F.col("row_id") - F.col("first_row") + 1).cast("int").alias("line_no"),
+        "line",
+        "header_line",
+    )
+    header = _clean(F.col("header_line"), F.lit(True))
+    one = F.array(
+        F.struct(
+            _parsed_line(F.col("line"), F.col("line_no") == 1).alias("p"),
+            split_fields(header).alias("names"),
+        )
+    )
+    return numbered.select("export_id", "line_no", header.alias("header_text"), F.explode(one).alias("x")).select(
+        "export_id", "line_no", "x.p.line", "x.p.text", "x.p.fields", "header_text", "x.names"
+    )
 
 
 def split_fields(text: Column) -> Column:

@@ -8,7 +8,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tabreg.sources.exports import inferred_schema, parse_exports, parse_line_rows, reject_counts
+from tabreg.sources.exports import (
+    EXPORT_FILE_SCHEMA,
+    explode_export_files,
+    inferred_schema,
+    parse_exports,
+    parse_line_rows,
+    read_export_files,
+    reject_counts,
+)
 
 COLUMNS = ("id", "material", "shape", "weight", "brand", "shop", "price")
 INTEGER = re.compile(r"-?[0-9]+")
@@ -123,3 +131,44 @@ def test_inferred_schema(spark):
         "weight": (4, "STRING", False), "brand": (5, "STRING", False), "shop": (6, "STRING", False),
         "price": (7, "DOUBLE", True),
     }
+
+
+def _write_export(folder, export_id: int, text: str) -> None:
+    d = folder / f"export_id={export_id}"
+    d.mkdir(parents=True)
+    (d / "part-0.csv").write_bytes(text.encode("utf-8"))
+
+
+@pytest.mark.parametrize("split_bytes", [64, 128 * 1024 * 1024])
+def test_line_reader_numbers_lines_across_splits(spark, tmp_path, split_bytes):
+    # Made-up exports: a byte-order mark, CRLF endings, blank and repeated
+    # header lines, quoted commas, a bad weight and a file without a final
+    # newline, long enough to span several splits when splits are small.
+    first = (
+        "\ufeffid,material,shape,weight,brand,shop,price\r\n"
+        '1,Gold,Ring,3,"Orin, Ltd",Shop,10\r\n'
+        "\r\n"
+        "id,material,shape,weight,brand,shop,price\r\n"
+        "2,Gold,Ring,NULL,B,Shop,11\r\n"
+        + "".join(f"{i},Silver,Band,{i % 7},B{i % 3},Net,{i * 2}\r\n" for i in range(3, 60))
+    )
+    second = "price,id,material,shape,weight,brand,shop\n" + "\n".join(
+        f'{i},{i + 100},Gold,"Say ""Yes""",,B,Shop' for i in range(40)
+    )
+    _write_export(tmp_path, 1, first)
+    _write_export(tmp_path, 2, second)
+    whole = explode_export_files(spark.read.schema(EXPORT_FILE_SCHEMA).text(str(tmp_path), wholetext=True))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        cols = ["export_id", "line_no", "line", "text", "fields", "header_text", "names"]
+        by_line = sorted(tuple(r) for r in read_export_files(spark, str(tmp_path)).select(*cols).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted(tuple(r) for r in whole.select(*cols).collect())
+    # The line reader drops a file's byte-order mark before the raw header
+    # line is seen; the cleaned header text is the same.
+    strip = lambda rows: [r[:2] + (r[2].removeprefix("\ufeff"),) + r[3:] if r[1] == 1 else r for r in rows]
+    assert strip(by_line) == strip(want)
+    assert [r[1] for r in by_line if r[0] == 1] == list(range(1, 63))
+    assert [r[1] for r in by_line if r[0] == 2] == list(range(1, 42))
