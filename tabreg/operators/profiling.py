@@ -109,27 +109,29 @@ def approx_quantiles(df: DataFrame, col: str, probs: tuple[float, ...], accuracy
 
 
 def approx_cardinality(tables: dict[str, DataFrame], cols: tuple[str, ...], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct non-null raw values per table and column."""
-    out = []
-    for name, df in tables.items():
-        agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
-        out.append(
-            agg.select(
+    """HyperLogLog estimate of distinct non-null raw values per table and column.
+
+    The columns are unpivoted and all tables go through one aggregation with
+    one sketch per (table, column) group; sketches merge map-side, so only
+    one per group and task is shuffled.  A single sketch at ``rsd=0.01``
+    holds about 1,600 long words, so one wide row of sketches per table
+    would make a very large aggregation buffer.
+    """
+    # Nulls are kept, so a column with no values still gets its row (0).
+    rows = _union(
+        [
+            df.select(
+                F.lit(name).alias("table_name"),
                 F.explode(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(name).alias("table_name"),
-                                F.lit(c).alias("column_name"),
-                                F.col(c).cast("bigint").alias("approx_distinct"),
-                            )
-                            for c in cols
-                        ]
-                    )
-                ).alias("kv")
-            ).select("kv.*")
-        )
-    return _union(out)
+                    F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
+                ).alias("kv"),
+            ).select("table_name", "kv.column_name", "kv.value")
+            for name, df in tables.items()
+        ]
+    )
+    return rows.groupBy("table_name", "column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct")
+    )
 
 
 def spelling_variants(tables: dict[str, DataFrame], cols: tuple[str, ...]) -> DataFrame:
