@@ -1,10 +1,10 @@
 """Shop CSV exports: one CSV file per export, each with its own header order.
 
-Batch jobs read exports line by line and number the lines per file split
-(see ``read_export_files``), so export size is not limited by what one task
-can hold.  The streaming loader reads each newly landed file whole
-(``wholetext``) and explodes it into numbered lines on the executors, which
-keeps every line next to its file's header with no join and no shuffle.
+Exports are read line by line and the lines are numbered per file split
+(see ``read_export_files``), in batch jobs and in the streaming loader
+alike, so export size is not limited by what one task can hold.  For
+folders of small files, ``explode_export_files`` numbers the lines of files
+read whole (``wholetext``) with no join and no shuffle.
 
 Parsing rules:
 
@@ -65,19 +65,29 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     split's lines, so a very large export does not pile onto one task.
     The line reader drops a leading byte-order mark from the raw first line.
     """
-    raw = (
-        spark.read.schema(EXPORT_FILE_SCHEMA)
-        .option("lineSep", "\n")
-        .text(folder)
-        .select(
-            "export_id",
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            # Increasing within a task, hence in file order within a split.
-            F.monotonically_increasing_id().alias("row_id"),
-        )
+    lines = export_lines(spark.read.schema(EXPORT_FILE_SCHEMA).option("lineSep", "\n").text(folder))
+    return number_export_lines(lines)
+
+
+def export_lines(text: DataFrame) -> DataFrame:
+    """From a line-based text read (batch or stream) of an export folder:
+    export_id, line, and the file and split start each line was read from."""
+    return text.select(
+        "export_id",
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
     )
+
+
+def number_export_lines(lines: DataFrame) -> DataFrame:
+    """Number and parse the rows of ``export_lines`` (see ``read_export_files``).
+
+    ``lines`` must be the read itself with no shuffle in between, so that
+    rows of one split stay together and in file order within their task.
+    """
+    # Increasing within a task, hence in file order within a split.
+    raw = lines.withColumn("row_id", F.monotonically_increasing_id())
     splits = raw.groupBy("file", "split").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("row_id").alias("first_row"),

@@ -1,8 +1,10 @@
 """Incremental loading of CSV exports as they land in a folder.
 
 The file source remembers in its checkpoint which files it has read, so
-each file is processed once across runs.  Every micro-batch parses its
-files and appends the typed lines and the rejected lines.  Lines are keyed
+each file is processed once across runs, and a file is never split across
+micro-batches.  Files are read line by line; every micro-batch numbers
+its lines per file split, as the batch loader does, parses them and
+appends the typed lines and the rejected lines.  Lines are keyed
 by (export_id, line_no): a replayed batch, or the same export landing
 again, appends identical rows, which readers collapse to one.
 """
@@ -11,12 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabreg.sources.exports import EXPORT_FILE_SCHEMA, explode_export_files, parse_exports
+from tabreg.sources.exports import EXPORT_FILE_SCHEMA, export_lines, number_export_lines, parse_exports
 from tabreg.streaming.common import run_available
 
 
 def _write_exports(batch: DataFrame, table: str, quarantine: str) -> None:
-    lines = explode_export_files(batch).dropDuplicates(["export_id", "line_no"])
+    lines = number_export_lines(batch).dropDuplicates(["export_id", "line_no"])
     loaded, rejected = parse_exports(lines)
     for df, path in ((loaded, table), (rejected, quarantine)):
         df.write.mode("append").parquet(path)
@@ -34,9 +36,9 @@ def load_exports_stream(
     reader = spark.readStream.schema(EXPORT_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(folder, wholetext=True)
+    lines = export_lines(reader.option("lineSep", "\n").text(folder))
     query = (
-        files.writeStream.foreachBatch(lambda df, batch_id: _write_exports(df, table, quarantine))
+        lines.writeStream.foreachBatch(lambda df, batch_id: _write_exports(df, table, quarantine))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
