@@ -109,14 +109,14 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, accept:
     return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda s: s["spans"])).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``secrets``: spans ``(start, rank, end, kind)`` in code
+def secret_spans(text: Column) -> Column:
+    """The secrets of a text: spans ``(start, rank, end, kind)`` in code
     points, ends exclusive, sorted by start and kind.
 
     Kinds are those of ``PATTERNS`` and ``entropy`` for random strings that no
     pattern covers.  Null and empty texts have no spans.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
+    body = F.coalesce(text, F.lit(""))
     known = [
         _spans(body, kind, rank, pattern, group, lambda m, least=least: F.length(m) >= least)
         for rank, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
@@ -129,14 +129,19 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
         return F.sort_array(F.concat(found["known"], F.filter(found["random"], uncovered)))
 
-    return docs.withColumn("secrets", computed_once(F.struct(F.concat(*known).alias("known"), random.alias("random")), merge))
+    return computed_once(F.struct(F.concat(*known).alias("known"), random.alias("random")), merge)
+
+
+def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with ``secrets``, the spans found in each text."""
+    return docs.withColumn("secrets", secret_spans(F.col(text)))
 
 
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a placeholder.
     Overlapping spans become one; texts without secrets stay as they are."""
-    found = find_secrets(docs.withColumn("text before", F.col(text)), "text before")
-    body, secrets = F.col("text before"), F.col("secrets")
+    found = docs.withColumn("secrets of text", secret_spans(F.col(text)))
+    body, secrets = F.col(text), F.col("secrets of text")
 
     def cut(state: Column, span: Column) -> Column:
         before = F.substring(body, state["at"] + 1, span["start"] - state["at"])
