@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from tabreg.llm.rows import map_rows
 
 #: Words whose encodings a worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: Longer stretches without white space are encoded each time.
 LONGEST_REMEMBERED = 60
 
@@ -139,7 +139,7 @@ class WordEncoder:
         for memory in (self.words, self.chunks):
             if len(memory) >= REMEMBERED_WORDS:
                 memory.clear()
-        if len(self.apart) >= 4 * REMEMBERED_WORDS:
+        if len(self.apart) >= 3 * REMEMBERED_WORDS:
             self.apart.clear()
         # letter by letter: a final capital sigma has no form of its own here
         plain = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()

@@ -144,8 +144,9 @@ def language_samples(labelled: DataFrame, text: str = "text", language: str = "l
         .agg(F.min(F.struct(h.alias("h"), F.col(key))).alias("first"))
         .select(F.col(language).alias("of"), F.col(f"first.{key}").alias("chosen"))
     )
+    # SAMPLE_DOCUMENTS rows per language at most
     rows = (
-        usable.join(chosen, (F.col(key) == F.col("chosen")) & (F.col(language) == F.col("of")))
+        usable.join(F.broadcast(chosen), (F.col(key) == F.col("chosen")) & (F.col(language) == F.col("of")))
         .select(language, F.col(key).alias("k"), F.substring(text, 1, SAMPLE_CHARS).alias("t"))
         .groupBy(language, "k").agg(F.min("t").alias("t"))
         .collect()
