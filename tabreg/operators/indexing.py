@@ -17,11 +17,6 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the levels of one categorical column.  Vocabularies are
-# collected into the model and shipped with every task, so their size is
-# bounded when they are collected.
-MAX_LEVELS = 100_000
-
 
 def long_categories(df: DataFrame, cols: list[str] | tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
     """Unpivot ``cols`` into ``(column_name, value)`` rows, nulls dropped;
@@ -48,8 +43,17 @@ def vocabulary_table(df: DataFrame, cols: list[str] | tuple[str, ...]) -> DataFr
     )
 
 
-class TooManyLevels(ValueError):
-    pass
+def join_codes(df: DataFrame, vocabulary: DataFrame, cols: list[str] | tuple[str, ...], suffix: str = "_code") -> DataFrame:
+    """Append each column's code by joining ``vocabulary_table`` rows; rows
+    with a null or unknown value are left out.
+
+    Nothing is collected, so a column may have any number of levels, and Spark
+    picks the join by the vocabulary's size.
+    """
+    for c in cols:
+        codes = vocabulary.where(F.col("column_name") == c).select(F.col("label").alias(f"{c} label"), F.col("code").alias(f"{c}{suffix}"))
+        df = df.join(codes, F.col(c).cast("string") == F.col(f"{c} label")).drop(f"{c} label")
+    return df
 
 
 def fit_indexer(
@@ -57,27 +61,22 @@ def fit_indexer(
     cols: list[str] | tuple[str, ...],
     handle_invalid: str = "error",
     suffix: str = "Index",
-    max_levels: int = MAX_LEVELS,
 ) -> PipelineModel:
     """Fit the vocabularies of ``cols``: one ``StringIndexerModel`` per column,
     chained in a ``PipelineModel``.
 
     The vocabularies come from ``vocabulary_table`` (one distributed
-    counting pass, the same order as the vocabulary reports) and are
-    collected under a row limit, so an unexpectedly wide column raises
-    instead of filling the driver.  Each column gets its own single-column
+    counting pass, the same order as the vocabulary reports) and become part
+    of the model, as with ``StringIndexer``; to encode without a model, use
+    ``join_codes``.  Each column gets its own single-column
     model, so the extra code of a null or unseen value is that column's own
     number of labels.
     """
     cols = list(cols)
-    cap = max_levels * len(cols)
-    rows = vocabulary_table(df, cols).select("column_name", "label", "code").limit(cap + 1).collect()
+    rows = vocabulary_table(df, cols).select("column_name", "label", "code").collect()
     labels: dict[str, list[tuple[float, str]]] = {c: [] for c in cols}
     for r in rows:
         labels[r.column_name].append((r.code, r.label))
-    wide = {c: len(v) for c, v in labels.items() if len(v) > max_levels}
-    if len(rows) > cap or wide:
-        raise TooManyLevels(f"categorical columns exceed {max_levels} levels: {wide or cols}")
     stages = [
         StringIndexerModel.from_labels(
             [label for _, label in sorted(labels[c])], inputCol=c, outputCol=f"{c}{suffix}",

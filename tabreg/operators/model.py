@@ -157,16 +157,15 @@ class PriceModel:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a fit at least one partition per core.
+    """Deal training rows by the hash of their values into as many partitions
+    as ``spark.sql.shuffle.partitions`` says.
 
-    Tree fits run several passes per tree level over their input; a small
-    input file read as one partition would run every pass as a single task.
-    Inputs that already have enough partitions are left as they are.
+    Tree fits pass over their input several times per level.  The partitions
+    follow from that setting and the rows alone, not from the machine's cores
+    or the layout of the input files, and so does the fitted model.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *[F.col(f"`{c}`") for c in df.columns])
 
 
 def bins_needed(levels: dict[str, int], handle_invalid: str) -> dict[str, int]:

@@ -7,7 +7,7 @@ Category sets are translated from codes to the vocabulary's labels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.operators.model import PriceModel
@@ -62,3 +62,20 @@ def tree_table(spark: SparkSession, model: PriceModel, path: str) -> DataFrame:
         "tree", "tree_weight", "node", "is_leaf", "left_child", "right_child", "feature_index", "feature",
         "threshold", "categories", "prediction", "gain", "impurity", "rows",
     )
+
+
+def gain_importances(spark: SparkSession, nodes: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """``slot, feature, importance`` from the rows of ``tree_table``.
+
+    A tree's importance of a feature is the share of its splits' gain times
+    training rows; the trees' shares are added and normalized to sum 1.
+    """
+    per_tree = nodes.where("not is_leaf").groupBy("tree", F.col("feature_index").alias("slot")).agg(F.sum(F.col("gain") * F.col("rows")).alias("g"))
+    # A tree has one row per feature at most, and a model few trees.
+    share = F.col("g") / F.sum("g").over(Window.partitionBy("tree"))
+    per_slot = per_tree.withColumn("share", share).groupBy("slot").agg(F.sum("share").alias("share"))
+    slots = spark.createDataFrame(list(enumerate(features)), "slot INT, feature STRING")
+    total = F.sum(F.coalesce("share", F.lit(0.0))).over(Window.partitionBy())
+    return slots.join(per_slot, "slot", "left").select(
+        "slot", "feature", F.coalesce(F.try_divide(F.coalesce("share", F.lit(0.0)), total), F.lit(0.0)).alias("importance")
+    )

@@ -20,10 +20,11 @@ from tabreg.operators import profiling
 from pyspark.ml import PipelineModel
 
 from tabreg.operators.assembly import assembler, features_array, fit_feature_pipeline
-from tabreg.operators.indexing import fit_indexer, indexer_labels, vocabulary_table
+from tabreg.operators.indexing import indexer_labels, join_codes, vocabulary_table
 from tabreg.operators.metrics import regression_metrics
 from tabreg.operators.model import DEFAULT_SETTINGS, PriceModel, TreeSettings, fit_price_model
 from tabreg.operators.splitting import keyed_sides, train_test_split
+from tabreg.operators.trees import gain_importances, tree_table
 from tabreg.operators.validation import quarantine, usable_rows
 from tabreg.sources.tables import read_table
 from tabreg.spec import LISTING_COLUMNS, LISTING_SPEC
@@ -79,10 +80,14 @@ def keyed_split(spark: SparkSession, base: str) -> DataFrame:
     return keyed_sides(prices(spark, base), "id", 0.7, 0)
 
 
-def random_split(spark: SparkSession, base: str) -> DataFrame:
-    """Row-wise seeded 70/30 split; sizes of both sides."""
-    train, test = train_test_split(prices(spark, base), (0.7, 0.3), seed=0)
-    sides = train.select(F.lit("train").alias("side")).unionByName(test.select(F.lit("test").alias("side")))
+def random_split(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Row-wise seeded 70/30 split, kept as one table partitioned by side;
+    sizes of both sides."""
+    # One draw per row decides its side, so the sides cover the table whatever the partitioning.
+    side = F.when(F.rand(0) < 0.7, "train").otherwise("test")
+    out = out or f"{job_dir(spark, 'random_split')}/sides"
+    prices(spark, base).withColumn("side", side).write.partitionBy("side").parquet(out)
+    sides = spark.read.parquet(out)
     return sides.groupBy("side").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -104,16 +109,15 @@ def material_vocabulary(spark: SparkSession, base: str, column: str = "material"
 def category_codes(spark: SparkSession, base: str) -> DataFrame:
     """Each row with all four categories non-null, with its four codes."""
     df = prices(spark, base)
-    indexer = fit_indexer(df, CATEGORIES, handle_invalid="skip", suffix="_code")
-    return indexer.transform(df).select("id", *CATEGORIES, *[f"{c}_code" for c in CATEGORIES])
+    return join_codes(df, vocabulary_table(df, CATEGORIES), CATEGORIES).select("id", *CATEGORIES, *[f"{c}_code" for c in CATEGORIES])
 
 
 def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Each row with non-null features: id, price and the five-slot vector."""
     df = prices(spark, base)
     rows = usable_rows(df, label=False)
-    indexer = fit_indexer(df, CATEGORIES, handle_invalid="skip")
-    feats = assembler(LISTING_SPEC).transform(indexer.transform(rows))
+    coded = join_codes(rows, vocabulary_table(df, CATEGORIES), CATEGORIES, suffix="Index")
+    feats = assembler(LISTING_SPEC).transform(coded)
     return feats.select("id", "price", features_array().alias("features"))
 
 
@@ -190,12 +194,11 @@ def learning_curve(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, base: str) -> DataFrame:
-    """Normalized gain importance of each feature slot of the default model."""
+    """Normalized gain importance of each feature slot of the default model,
+    every tree counting alike."""
     train, _ = usable_split(spark, base)
     model = fit_price_model(train, LISTING_SPEC, DEFAULT_SETTINGS, handle_invalid="skip")
-    imp = model.trees.featureImportances.toArray()
-    rows = [(i, name, float(imp[i])) for i, name in enumerate(LISTING_SPEC.features)]
-    return spark.createDataFrame(rows, "slot INT, feature STRING, importance DOUBLE")
+    return gain_importances(spark, tree_table(spark, model, f"{job_dir(spark, 'feature_importances')}/trees"), LISTING_SPEC.features)
 
 
 def time_split_drift(spark: SparkSession, base: str, cut: datetime = datetime(2026, 7, 1, tzinfo=timezone.utc)) -> DataFrame:

@@ -42,9 +42,8 @@ EXPORT_FILE_SCHEMA = T.StructType(
     [T.StructField("value", T.StringType()), T.StructField("export_id", T.LongType())]
 )
 
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 _INT_TYPES = {"id": "bigint", "weight": "int", "price": "int"}
 
 
@@ -120,19 +119,24 @@ def number_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_fields(text: Column) -> Column:
-    """Split one CSV line into its fields (see module rules)."""
-    return F.transform(F.split(text, _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
+    """Split one CSV line into its fields (see module rules).
+
+    Every second piece between double quotes is quoted; commas in the others
+    become line feeds, which a line has none of, and the line is cut at those.
+    """
+    pieces = F.transform(F.split(text, '"', -1), lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", "\n")).otherwise(p))
+    return F.transform(F.split(F.array_join(pieces, '"'), "\n", -1), _unquote)
 
 
 def _unquote(f: Column) -> Column:
     quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
-    inner = F.regexp_replace(F.substring(f, 2, 1 << 30), '"$', "")
+    inner = F.substring(f, F.lit(2), F.length(f) - 2)
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(f)
 
 
 def _clean(text: Column, first: Column) -> Column:
     no_bom = F.when(first, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    return F.regexp_replace(no_bom, "\r$", "")
+    return F.regexp_replace(no_bom, r"\r\z", "")
 
 
 def _parsed_line(line: Column, first: Column) -> Column:
