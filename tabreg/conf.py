@@ -31,15 +31,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/tabreg/{job}/{uuid.uuid4().hex}"
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder where Spark's own readers and writers find it."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the checkpoint root."""
+    return make_folder(spark, f"{checkpoint_root(spark)}/tabreg/{job}/{uuid.uuid4().hex}")
+
+
 def table_path(base: str, name: str) -> str:
     """Path of a named parquet table under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"

@@ -7,18 +7,38 @@ Category sets are translated from codes to the vocabulary's labels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.operators.model import PriceModel
 
 
-def _labels_for_slot(model: PriceModel, slot: Column) -> Column:
-    expr = None
-    for i, col in enumerate(model.spec.categorical):
-        arr = F.array(*[F.lit(v) for v in model.labels[col]])
-        expr = F.when(slot == i, arr) if expr is None else expr.when(slot == i, arr)
-    return expr
+#: Stands for the extra level that null and unseen values share.
+OTHER_LEVEL = "(null or unseen)"
+
+
+def _level_names(spark: SparkSession, model: PriceModel) -> DataFrame:
+    """``slot, code, label`` of every level, the extra one included."""
+    rows = [
+        (slot, code, label)
+        for slot, column in enumerate(model.spec.categorical)
+        for code, label in enumerate([*model.labels[column], OTHER_LEVEL])
+    ]
+    return spark.createDataFrame(rows, "slot INT, code INT, label STRING")
+
+
+def _left_categories(spark: SparkSession, model: PriceModel, nodes: DataFrame) -> DataFrame:
+    """``tree, node, categories``: the labels that go left at each categorical split."""
+    split = F.col("nodeData.split")
+    codes = nodes.where((F.col("nodeData.leftChild") >= 0) & (split["numCategories"] >= 0)).select(
+        F.col("treeID").alias("tree"),
+        F.col("nodeData.id").alias("node"),
+        split["featureIndex"].alias("slot"),
+        F.explode(split["leftCategoriesOrThreshold"].cast("array<int>")).alias("code"),
+    )
+    named = codes.join(_level_names(spark, model), ["slot", "code"]).groupBy("tree", "node")
+    # a node lists each level of its column once at most
+    return named.agg(F.array_sort(F.collect_list(F.struct("code", "label")))["label"].alias("categories"))
 
 
 def tree_table(spark: SparkSession, model: PriceModel, path: str) -> DataFrame:
@@ -26,8 +46,9 @@ def tree_table(spark: SparkSession, model: PriceModel, path: str) -> DataFrame:
 
     Columns: tree, tree_weight, node, is_leaf, left_child, right_child,
     feature_index, feature, threshold (numeric splits: values at most it go
-    left), categories (categorical splits: labels that go left), prediction,
-    gain, impurity and rows (training rows reaching the node).
+    left), categories (categorical splits: labels that go left, with
+    ``OTHER_LEVEL`` for null and unseen values), prediction, gain, impurity and
+    rows (training rows reaching the node).
     """
     model.trees.write().save(path)
     nodes = spark.read.parquet(f"{path}/data")
@@ -40,8 +61,6 @@ def tree_table(spark: SparkSession, model: PriceModel, path: str) -> DataFrame:
     is_leaf = n["leftChild"] < 0
     slot = split["featureIndex"]
     categorical = split["numCategories"] >= 0
-    labels = _labels_for_slot(model, slot)
-    cats = F.transform(split["leftCategoriesOrThreshold"], lambda c: F.element_at(labels, c.cast("int") + 1))
     out = nodes.select(
         F.col("treeID").alias("tree"),
         n["id"].alias("node"),
@@ -51,12 +70,12 @@ def tree_table(spark: SparkSession, model: PriceModel, path: str) -> DataFrame:
         F.when(~is_leaf, slot).alias("feature_index"),
         F.when(~is_leaf, F.element_at(names, slot + 1)).alias("feature"),
         F.when(~is_leaf & ~categorical, F.element_at(split["leftCategoriesOrThreshold"], 1)).alias("threshold"),
-        F.when(~is_leaf & categorical, cats).alias("categories"),
         n["prediction"].alias("prediction"),
         F.when(~is_leaf, n["gain"]).alias("gain"),
         n["impurity"].alias("impurity"),
         n["rawCount"].alias("rows"),
     )
+    out = out.join(_left_categories(spark, model, nodes), ["tree", "node"], "left")
     # One row per tree: at most max_iter rows.
     return out.join(F.broadcast(weights), "tree").select(
         "tree", "tree_weight", "node", "is_leaf", "left_child", "right_child", "feature_index", "feature",

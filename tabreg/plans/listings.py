@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.conf import job_dir
 from tabreg.functions.keys import fold_of
 from tabreg.functions.time import utc_month
-from tabreg.operators import profiling
-from pyspark.ml import PipelineModel
+from tabreg.operators import comparables, profiling
 
 from tabreg.operators.assembly import assembler, features_array, fit_feature_pipeline
+from tabreg.operators.current import current_rows
 from tabreg.operators.indexing import indexer_labels, join_codes, vocabulary_table
 from tabreg.operators.metrics import regression_metrics
 from tabreg.operators.model import DEFAULT_SETTINGS, PriceModel, TreeSettings, fit_price_model
@@ -261,6 +262,11 @@ def arrival_delay_profile(spark: SparkSession, base: str) -> DataFrame:
     return profiling.arrival_delays(_listing_tables(spark, base, ("gem_prices", "gem_unpriced")))
 
 
+def comparable_listings(spark: SparkSession, base: str) -> DataFrame:
+    """The five most similar current priced listings for every new listing."""
+    return comparables.comparable_listings(current_rows(read_table(spark, base, "gem_unpriced")), current_rows(prices(spark, base)))
+
+
 def price_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     probs = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
     return profiling.approx_quantiles(prices(spark, base), "price", probs, accuracy=10_000)

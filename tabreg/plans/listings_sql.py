@@ -188,3 +188,25 @@ SINGLE_FOLD_VALUES_SQL = " UNION ALL ".join(
 )
 
 JA_VOCABULARIES_SQL = " UNION ALL ".join(_vocab("gem_prices_ja", c) for c in ("material", "shape", "brand", "shop"))
+
+_NEWEST_FIRST = "listed_at DESC, ingested_at DESC"
+_HIGHEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in ("weight", "material", "shape", "brand", "shop"))
+
+CURRENT_LISTINGS_SQL = f"""
+SELECT id, material, shape, weight, brand, shop, price, listed_at, ingested_at FROM gem_prices
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_NEWEST_FIRST}, price DESC NULLS LAST, {_HIGHEST_FIRST}) = 1
+"""
+
+COMPARABLE_LISTINGS_SQL = f"""
+WITH priced AS ({CURRENT_LISTINGS_SQL}),
+new AS (
+  SELECT * FROM gem_unpriced
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_NEWEST_FIRST}, {_HIGHEST_FIRST}) = 1
+)
+SELECT n.id,
+       CAST(row_number() OVER (PARTITION BY n.id ORDER BY abs(p.weight - n.weight), p.listed_at DESC, p.id) AS INTEGER) AS rank,
+       p.id AS priced_id, abs(p.weight - n.weight) AS weight_diff, p.price, p.listed_at
+FROM new n JOIN priced p USING (material, shape, brand, shop)
+WHERE p.price IS NOT NULL AND p.weight IS NOT NULL AND n.weight IS NOT NULL
+QUALIFY rank <= 5
+"""

@@ -39,9 +39,10 @@ def score_new_listings(model: PriceModel, new: DataFrame) -> tuple[DataFrame, Da
     return scored, quarantined
 
 
-def train_full_model(spark: SparkSession, base: str) -> DataFrame:
-    """Write the model folder, reload it, and describe its feature slots."""
-    path = f"{job_dir(spark, 'full_model')}/model"
+def train_full_model(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Save the full model in the new folder ``path`` (default: one of the
+    job's own), reload it, and describe its feature slots."""
+    path = path or f"{job_dir(spark, 'full_model')}/model"
     fit_full_model(spark, base, path)
     model = PriceModel.load(path)
     rows_used = usable_rows(read_table(spark, base, "gem_prices")).count()
@@ -52,11 +53,17 @@ def train_full_model(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "slot INT, feature STRING, levels BIGINT, rows_used BIGINT")
 
 
-def score_unpriced_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Price every new listing with the full model; write the scored table
-    and the quarantine of rows without a weight."""
-    out = job_dir(spark, "score_unpriced_batch")
-    model = fit_full_model(spark, base, f"{out}/model")
+def score_unpriced_batch(
+    spark: SparkSession, base: str, model_path: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Price every new listing; write the scored table and the quarantine of
+    rows without a weight under the new folder ``out``.
+
+    The model is the one that ``train_full_model`` saved in ``model_path``;
+    without a path it is fitted first.
+    """
+    out = out or job_dir(spark, "score_unpriced_batch")
+    model = PriceModel.load(model_path) if model_path else fit_full_model(spark, base, f"{out}/model")
     scored, quarantined = score_new_listings(model, read_table(spark, base, "gem_unpriced"))
     scored.select("id", "listed_at", "unseen", "prediction").write.parquet(f"{out}/scored")
     quarantined.write.parquet(f"{out}/quarantine")

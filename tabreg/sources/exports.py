@@ -235,27 +235,33 @@ def reject_reason(parsed: DataFrame) -> Column:
     )
 
 
-def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse numbered export lines into (loaded, rejected).
+def check_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of numbered export lines, typed or with a reason.
 
-    ``loaded`` has the typed listing line schema; ``rejected`` has
-    export_id, line_no, line and reason.
+    A line that loads has its seven values; one that doesn't has its text in
+    ``line`` and the failed check in ``reason`` instead.
     """
     parsed = classify_lines(lines).where(F.col("kind") == "data")
     parsed = parsed.withColumn("reason", reject_reason(parsed))
-    loaded = parsed.where(F.col("reason").isNull()).select(
-        "export_id",
-        "line_no",
-        F.col("id").cast("bigint").alias("id"),
-        "material",
-        "shape",
-        F.when(F.col("weight") != "", F.col("weight").cast("int")).alias("weight"),
-        "brand",
-        "shop",
-        F.when(F.col("price") != "", F.col("price").cast("int")).alias("price"),
-    )
-    rejected = parsed.where(F.col("reason").isNotNull()).select("export_id", "line_no", "line", "reason")
-    return loaded, rejected
+    loads = F.col("reason").isNull()
+    typed = [F.when(loads, F.col(c).try_cast(_INT_TYPES.get(c, "string"))).alias(c) for c in LISTING_COLUMNS]
+    return parsed.select("export_id", "line_no", *typed, F.when(~loads, F.col("line")).alias("line"), "reason")
+
+
+def loaded_lines(checked: DataFrame) -> DataFrame:
+    """The typed lines among ``check_lines`` rows."""
+    return checked.where(F.col("reason").isNull()).select("export_id", "line_no", *LISTING_COLUMNS)
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The rejected lines among ``check_lines`` rows, with their reasons."""
+    return checked.where(F.col("reason").isNotNull()).select("export_id", "line_no", "line", "reason")
+
+
+def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse numbered export lines into (loaded, rejected)."""
+    checked = check_lines(lines)
+    return loaded_lines(checked), rejected_lines(checked)
 
 
 def reject_counts(rejected: DataFrame) -> DataFrame:

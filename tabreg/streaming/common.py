@@ -24,6 +24,21 @@ def run_available(query: StreamingQuery) -> None:
         raise exc
 
 
+def batch_timings(spark: SparkSession, runs: list[StreamingQuery]) -> DataFrame:
+    """Rows and seconds of each micro-batch of finished runs, to size triggers.
+
+    A run remembers as many of its latest batches as
+    ``spark.sql.streaming.numRecentProgressUpdates`` says.
+    """
+    rows = [
+        (run, p.batchId, p.numInputRows, p.durationMs.get("addBatch", 0) / 1000, p.durationMs.get("triggerExecution", 0) / 1000)
+        for run, query in enumerate(runs)
+        for p in query.recentProgress
+        if p.numInputRows
+    ]
+    return spark.createDataFrame(rows, "run INT, batch BIGINT, rows BIGINT, scoring_seconds DOUBLE, total_seconds DOUBLE")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append a micro-batch's output tagged with its batch id.  A replayed
     batch appends the same rows again; readers collapse them."""

@@ -10,12 +10,14 @@ latest figures.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabreg.functions.keys import is_train
 from tabreg.functions.time import utc_date
+from tabreg.operators.indexing import indexer_labels, with_handle_invalid
 from tabreg.operators.model import PriceModel
 from tabreg.operators.validation import usable_condition
 from tabreg.streaming.common import latest_per_key, parquet_stream, run_available, write_batch
@@ -66,21 +68,24 @@ def read_error_monitor(spark: SparkSession, out: str) -> DataFrame:
 
 def unseen_monitor_stream(
     spark: SparkSession,
-    model_path: str,
+    indexer: PipelineModel,
     source: str,
     schema: T.StructType,
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Per UTC arrival day: rows, rows with a category value the model's
-    vocabulary lacks, and rows with a null category."""
-    model = PriceModel.load(model_path)
+    """Per UTC arrival day: rows, rows with a category value the vocabularies
+    lack, and rows with a null category.
+
+    ``indexer`` holds the vocabularies: that of a deployed model
+    (``PriceModel.load(path).indexer``) or one fitted by ``fit_indexer``.
+    """
     rows = parquet_stream(spark, source, schema, max_files_per_trigger)
-    coded = model.encode(rows, "keep")
+    coded = with_handle_invalid(indexer, "keep").transform(rows)
     unseen = F.lit(False)
     nulls = F.lit(False)
-    for col, labels in model.labels.items():
+    for col, labels in indexer_labels(indexer).items():
         unseen = unseen | (F.col(col).isNotNull() & (F.col(f"{col}Index") == float(len(labels))))
         nulls = nulls | F.col(col).isNull()
     agg = coded.groupBy(utc_date("ingested_at").alias("day")).agg(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tabreg.operators.model import PriceModel
 from tabreg.streaming.common import parquet_stream, run_available
@@ -47,9 +48,10 @@ def score_stream(
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+) -> StreamingQuery:
     """Score every file that has landed in ``source`` since the last run and
-    stop (``availableNow``).  Run it again to pick up newer files."""
+    stop (``availableNow``).  Run it again to pick up newer files.  Returns the
+    finished run."""
     model = PriceModel.load(model_path)
     rows = parquet_stream(spark, source, schema, max_files_per_trigger)
     query = (
@@ -61,6 +63,7 @@ def score_stream(
         .start(out)
     )
     run_available(query)
+    return query
 
 
 def read_scored(spark: SparkSession, out: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tabreg.plans.exports import exports_price_model
 from tabreg.sources.exports import (
     EXPORT_FILE_SCHEMA,
     explode_export_files,
@@ -17,6 +18,7 @@ from tabreg.sources.exports import (
     read_export_files,
     reject_counts,
 )
+from tabreg.streaming.exports import load_exports_stream, read_loaded, read_rejected
 
 COLUMNS = ("id", "material", "shape", "weight", "brand", "shop", "price")
 INTEGER = re.compile(r"-?[0-9]+")
@@ -172,3 +174,32 @@ def test_line_reader_numbers_lines_across_splits(spark, tmp_path, split_bytes):
     assert strip(by_line) == strip(want)
     assert [r[1] for r in by_line if r[0] == 1] == list(range(1, 63))
     assert [r[1] for r in by_line if r[0] == 2] == list(range(1, 42))
+
+
+def test_lines_are_kept_once_when_exports_land_again(spark, tmp_path):
+    """Made-up exports: one lands twice, under another name the second time."""
+    header = "id,material,shape,weight,brand,shop,price\n"
+    landing, table, checkpoint = (str(tmp_path / p) for p in ("landing", "table", "checkpoint"))
+    _write_export(tmp_path / "landing", 1, header + "1,Gold,Ring,3,B,Shop,10\nx,Gold,Ring,3,B,Shop,10\n")
+    load_exports_stream(spark, landing, table, checkpoint)
+    _write_export(tmp_path / "landing", 2000, header + "2,Gold,Ring,,B,Shop,11\n")
+    (tmp_path / "landing" / "export_id=1" / "again.csv").write_bytes((tmp_path / "landing" / "export_id=1" / "part-0.csv").read_bytes())
+    load_exports_stream(spark, landing, table, checkpoint)
+    load_exports_stream(spark, landing, table, f"{checkpoint}-lost")  # everything is read anew
+    assert spark.read.parquet(table).count() == 3
+    assert sorted((r.export_id, r.line_no, r.id, r.weight) for r in read_loaded(spark, table).collect()) == [(1, 2, 1, 3), (2000, 2, 2, None)]
+    assert [(r.line_no, r.reason) for r in read_rejected(spark, table).collect()] == [(3, "id")]
+
+
+def test_price_model_from_export_files(spark, tmp_path):
+    """Made-up exports whose price follows from material and weight."""
+    header = "id,material,shape,weight,brand,shop,price\n"
+    for e in range(3):
+        rows = [(i, ("Gold", "Tin")[i % 2], i % 9) for i in range(e * 100, e * 100 + 100)]
+        _write_export(tmp_path / "exports", e, header + "".join(f"{i},{m},Ring,{w},B,S,{w * 10 + 100 * (m == 'Gold')}\n" for i, m, w in rows) + "5,,Ring,1,B,S,1\nbad\n")
+    out = str(tmp_path / "out")
+    priced = exports_price_model(spark, str(tmp_path / "exports"), out).collect()
+    assert 60 < len(priced) < 120 and all(abs(r.prediction - r.price) < 20 for r in priced)
+    metrics = spark.read.parquet(f"{out}/metrics").first()
+    assert metrics.n == len(priced) and metrics.mae <= metrics.rmse < 10
+    assert spark.read.parquet(f"{out}/lines").where("reason = 'field_count'").count() == 3

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabreg.operators import tuning as search
 from tabreg.operators.indexing import join_codes, vocabulary_table
 from tabreg.operators.trees import gain_importances
-from tabreg.plans import listings, tuning
+from tabreg.plans import listings, model_choice, scoring, tuning
 from tabreg.sources.exports import read_export_files
 from tabreg.spec import LISTING_SPEC
 
@@ -77,3 +77,24 @@ def test_search_goes_on_after_a_stop_and_notices_changed_data(spark, small_dir,
     monkeypatch.setattr(tuning, "_usable", lambda *a: usable.where("price > 100"))
     tuning.grid_search_resume(spark, small_dir, str(tmp_path))
     assert fits == [2, 4, 6]
+
+
+def test_a_saved_model_scores_new_listings(spark, small_dir, tmp_path):
+    scoring.train_full_model(spark, small_dir, f"{tmp_path}/model")
+    scored = scoring.score_unpriced_batch(spark, small_dir, f"{tmp_path}/model", f"{tmp_path}/out")
+    new = spark.read.parquet(f"{small_dir}/gem_unpriced.parquet")
+    assert scored.count() == new.where("weight is not null").count()
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == new.where("weight is null").count()
+
+
+def test_regressors_are_compared_on_the_same_rows(spark, small_dir):
+    rows = {r.model: r for r in model_choice.compare_regressors(spark, small_dir).collect()}
+    assert set(rows) == {"linear", "forest", "boosted"} and len({r.n for r in rows.values()}) == 1
+    assert all(r.mae <= r.rmse for r in rows.values())
+
+
+def test_retraining_starts_from_the_old_model(spark, small_dir, tmp_path):
+    rows = model_choice.monthly_retraining(spark, small_dir, str(tmp_path / "models")).orderBy("month").collect()
+    assert rows[0].old_rmse == pytest.approx(rows[0].new_rmse)
+    assert [r.n_train for r in rows] == sorted(r.n_train for r in rows)
+    assert {p.name for p in (tmp_path / "models").iterdir()} == {f"month={r.month}" for r in rows}

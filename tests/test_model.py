@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabreg.operators import tuning
 from tabreg.operators.metrics import regression_metrics
 from tabreg.operators.model import BinsError, PriceModel, TreeSettings, fit_price_model
-from tabreg.operators.trees import tree_table
+from tabreg.operators.trees import OTHER_LEVEL, tree_table
 from tabreg.plans import items
 from tabreg.spec import FeatureSpec
 
@@ -183,3 +183,26 @@ def test_brand_breakdown_matches_predictions(spark, small_dir):
         assert got.loc[brand, "n"] == row["n"]
         assert got.loc[brand, "rmse"] == pytest.approx(math.sqrt(row["mse"]))
         assert got.loc[brand, "share"] == pytest.approx(row["n"] / len(preds))
+
+
+def test_exported_trees_name_the_extra_level_and_reproduce_predictions(spark, tmp_path):
+    spec = FeatureSpec(label="price", categorical=("metal",), numeric=("weight",))
+    df = spark.createDataFrame(
+        [(m, w, p + 3 * w) for m, p in (("gold", 90), ("tin", 10), (None, 50)) for w in range(8)], "metal STRING, weight INT, price INT"
+    )
+    model = fit_price_model(df, spec, TreeSettings(max_iter=2, max_depth=3), handle_invalid="keep")
+    nodes = {(r.tree, r.node): r for r in tree_table(spark, model, str(tmp_path / "trees")).collect()}
+    assert any(OTHER_LEVEL in (r.categories or ()) for r in nodes.values())
+
+    def predict(row):
+        total = 0.0
+        for tree in {t for t, _ in nodes}:
+            at = nodes[tree, 0]
+            while not at.is_leaf:
+                left = (row.metal or OTHER_LEVEL) in at.categories if at.categories else row.weight <= at.threshold
+                at = nodes[tree, at.left_child if left else at.right_child]
+            total += at.tree_weight * at.prediction
+        return total
+
+    for row in model.predict(df, "keep").collect():
+        assert row.prediction == pytest.approx(predict(row))
