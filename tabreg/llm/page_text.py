@@ -38,13 +38,19 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _MAIN = frozenset(("article", "main"))
-_TEMPLATE = frozenset("nav header footer aside form menu dialog button select head".split())
+#: Elements that are never template, whatever their attributes say.
+_NEVER = _MAIN | {"html", "body"}
+_TEMPLATE = frozenset("nav header footer aside menu dialog button select head".split())
 #: Words in class, id or role attributes that mark parts around an article.
-_MARKS = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav\w*|"
-    r"newsletter|notice|popup|promo|related|replies|share|sidebar|social|sponsor\w*|subscribe)(?=[\s\"'_>-]|$)",
-    re.I,
+_WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav\w*|"
+    r"newsletter|notice|popup|promo|related|replies|share|sidebar|social|sponsor\w*|subscribe)"
 )
+#: A name like ``site-footer`` only hints at such a part: ``no-sidebar`` says
+#: something about the elements inside.  A word of its own names the part.
+_HINTS = re.compile(rf"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?{_WORDS}(?=[\s\"'_>-]|$)", re.I)
+_NAMES = re.compile(rf"(?:class|id|role)\s*=\s*(?:\"(?:[^\">]*\s)?|'(?:[^'>]*\s)?)?{_WORDS}(?=[\s\"'>]|$)", re.I)
+PLAIN, HINTED, NAMED = 0, 1, 2
 OWN, ARTICLE, TEMPLATE = 0, 1, 2
 
 
@@ -55,27 +61,87 @@ class Line(NamedTuple):
     part: int
 
 
+class Element:
+    """An element of a page, and what is known of it once the page is read."""
+
+    __slots__ = ("name", "parent", "sign", "articles", "mains", "chars", "aside", "part")
+
+    def __init__(self, name: str, parent: Element | None, sign: int):
+        self.name, self.parent, self.sign = name, parent, sign
+        self.articles = self.mains = self.chars = 0  # inside this element
+        self.aside, self.part = False, OWN
+
+
+def sign_of(name: str, attributes: str) -> int:
+    """Whether an element's tag or attributes look like a template part's."""
+    if name in _NEVER:
+        return PLAIN
+    if name in _TEMPLATE:
+        return NAMED
+    if attributes and _HINTS.search(attributes):
+        return NAMED if _NAMES.search(attributes) else HINTED
+    return HINTED if name == "form" else PLAIN
+
+
+def judge(elements: list[Element]) -> None:
+    """Set the part that each element belongs to; ``elements`` are in the order
+    in which they open, and the first one is the page.
+
+    An element that only hints at being template, or that holds a ``main``,
+    merely wraps the articles in it.  Articles in an element that names itself
+    template are teasers or comments, unless the page has no others.  Without
+    any article, a hint on an element with most of the page's text is no sign
+    of template either.
+    """
+    page = elements[0]
+    for e in reversed(elements[1:]):
+        e.parent.articles += e.articles + (e.name == "article")
+        e.parent.mains += e.mains + (e.name == "main")
+    others = False
+    for e in elements[1:]:
+        e.aside = e.parent.aside or (e.sign == NAMED and not e.mains)
+        others = others or (e.name in _MAIN and not e.aside)
+    for e in reversed(elements[1:]):
+        if not e.aside:
+            e.parent.chars += e.chars
+
+    for e in elements[1:]:
+        if e.articles or e.mains:
+            template = e.sign == NAMED and not e.mains and others
+        elif e.sign == HINTED and not (page.articles or page.mains):
+            template = 2 * e.chars <= page.chars
+        else:
+            # an article's header holds its title
+            template = e.sign != PLAIN and not (e.name == "header" and e.parent.part == ARTICLE)
+        if e.parent.part == TEMPLATE or template:
+            e.part = TEMPLATE
+        else:
+            e.part = ARTICLE if e.name in _MAIN else e.parent.part
+
+
 def page_lines(html: str | None) -> list[Line]:
     """The text blocks of a page in order, character references decoded and
     white space collapsed.  Unclosed and stray tags are tolerated."""
     html = html or ""
-    lines: list[Line] = []
+    page = Element("", None, PLAIN)
+    elements, open_tags = [page], [page]
+    lines: list[tuple[str, Element]] = []
     held: list[str] = []
-    open_tags: list[tuple[str, int]] = []  # (name, part) of the open elements
     at = 0
 
     def flush() -> None:
         text = " ".join("".join(held).split())
         if text:
-            lines.append(Line(text, open_tags[-1][1] if open_tags else OWN))
+            lines.append((text, open_tags[-1]))
+            open_tags[-1].chars += len(text)
         held.clear()
 
     def close(name: str) -> None:
-        for k in range(len(open_tags) - 1, -1, -1):
-            if open_tags[k][0] == name:
+        for k in range(len(open_tags) - 1, 0, -1):
+            if open_tags[k].name == name:
                 del open_tags[k:]
                 return
-            if name == "p" and open_tags[k][0] in _BLOCKS:
+            if name == "p" and open_tags[k].name in _BLOCKS:
                 return
 
     for token in _TOKEN.finditer(html):
@@ -94,16 +160,14 @@ def page_lines(html: str | None) -> list[Line]:
         if token[2]:
             close(name)
         elif name not in _VOID and not token[4].endswith("/"):
-            part = open_tags[-1][1] if open_tags else OWN
-            if part != TEMPLATE:
-                if (name in _TEMPLATE and not (name == "header" and part == ARTICLE)) or (token[4] and _MARKS.search(token[4])):
-                    part = TEMPLATE
-                elif name in _MAIN:
-                    part = ARTICLE
-            open_tags.append((name, part))
+            if name == "body":
+                close("head")
+            elements.append(Element(name, open_tags[-1], sign_of(name, token[4])))
+            open_tags.append(elements[-1])
     held.append(unescape(html[at:]))
     flush()
-    return lines
+    judge(elements)
+    return [Line(text, element.part) for text, element in lines]
 
 
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:
