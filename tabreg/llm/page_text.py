@@ -13,18 +13,24 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left
-from collections import Counter
+from collections import deque
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from tabreg.llm.rows import SLICE_ROWS
+from tabreg.llm.rows import SLICE_ROWS, map_rows, written
+
+#: Larger tables of common lengths are halved until they fit.
+TABLE_BITS = 1 << 28
 
 #: Elements whose content is never text of the page.
 _RAW = "script|style|noscript|template|textarea|title|iframe|svg"
@@ -170,109 +176,229 @@ def page_lines(html: str | None) -> list[Line]:
     return [Line(text, element.part) for text, element in lines]
 
 
-def shared_lines(lines: list[str], others: list[str]) -> set[int]:
-    """Places in ``lines`` of a longest common subsequence with ``others``.
+def _common_lengths(lines: list[int], others: list[int]) -> list[int]:
+    """Length of a longest common subsequence of ``lines`` with each beginning
+    of ``others``, from the empty one to the whole."""
+    row = _rows(lines, others)[-1]
+    return [0, *accumulate(bit == "0" for bit in reversed(f"{row:0{len(others)}b}"))]
 
-    The k-th repeat of a line can only align with the k-th repeat of the same
-    line, so every line has one partner and the subsequence is a longest
-    increasing run of partners.
-    """
-    seen: Counter = Counter()
-    partner = {}
+
+def _rows(lines: list[int], others: list[int], keep: bool = False) -> list[int]:
+    """The table of common lengths, one number per beginning of ``lines``: bit
+    j is 0 where the length grows with the j-th of ``others``.  Only the last
+    row unless ``keep``."""
+    places: dict[int, int] = {}
     for j, line in enumerate(others):
-        partner[line, seen[line]] = j
-        seen[line] += 1
-    seen.clear()
-    ends, tails, back = [], [], {}
-    for i, line in enumerate(lines):
-        j = partner.get((line, seen[line]))
-        seen[line] += 1
-        if j is not None:
-            k = bisect_left(ends, j)
-            back[i] = tails[k - 1] if k else None
-            ends[k:] = [j] if k == len(ends) else [j, *ends[k + 1 :]]
-            tails[k:] = [i] if k == len(tails) else [i, *tails[k + 1 :]]
-    found, i = set(), tails[-1] if tails else None
-    while i is not None:
-        found.add(i)
-        i = back[i]
-    return found
+        places[line] = places.get(line, 0) | 1 << j
+    full = row = (1 << len(others)) - 1
+    rows = [row]
+    for line in lines:
+        match = row & places.get(line, 0)
+        row = ((row + match) | (row - match)) & full
+        if keep:
+            rows.append(row)
+    return rows if keep else [row]
+
+
+def _align(lines: list[int], others: list[int]) -> list[int]:
+    """Places in ``lines`` of a longest common subsequence with ``others``."""
+    if not lines or not others:
+        return []
+    if len(lines) > 1 and len(lines) * len(others) > TABLE_BITS:
+        # both halves of the lines meet where their common lengths add up to most
+        half = len(lines) // 2
+        ahead = _common_lengths(lines[:half], others)
+        behind = _common_lengths(lines[half:][::-1], others[::-1])[::-1]
+        cut = max(range(len(others) + 1), key=lambda j: ahead[j] + behind[j])
+        return _align(lines[:half], others[:cut]) + [half + i for i in _align(lines[half:], others[cut:])]
+    rows, found = _rows(lines, others, keep=True), []
+    i, j = len(lines), len(others)
+    while i and j:
+        if rows[i] >> (j - 1) & 1:
+            j -= 1
+        else:
+            i -= 1
+            if rows[i] >> (j - 1) & 1:
+                found.append(i)
+                j -= 1
+    return found[::-1]
+
+
+def shared_lines(lines: list[str], others: list[str]) -> set[int]:
+    """Places in ``lines`` of a longest common subsequence with ``others``."""
+    codes = {line: k for k, line in enumerate(set(lines) & set(others))}
+    places = [i for i, line in enumerate(lines) if line in codes]
+    return {places[i] for i in _align([codes[lines[i]] for i in places], [codes[line] for line in others if line in codes])}
 
 
 def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
     """The page's own lines, joined by blank lines.
 
-    A neighbour with exactly the same lines is a copy and tells nothing about
-    the template.
+    ``neighbour`` is a page with other lines; one with the same lines would
+    tell nothing about the template.
     """
-    texts = [line.text for line in lines]
-    others = [line.text for line in neighbour or ()]
-    shared = shared_lines(texts, others) if others != texts else set()
-    has_article = any(line.part == ARTICLE for line in lines)
-    return "\n\n".join(
-        line.text for i, line in enumerate(lines) if line.part == ARTICLE or (line.part == OWN and not has_article and i not in shared)
-    )
+    if has_article(lines):
+        return "\n\n".join(line.text for line in lines if line.part == ARTICLE)
+    shared = shared_lines([line.text for line in lines], [line.text for line in neighbour or ()])
+    return "\n\n".join(line.text for i, line in enumerate(lines) if line.part == OWN and i not in shared)
+
+
+def has_article(lines: list[Line]) -> bool:
+    """Whether markup alone decides on every line of a page."""
+    return any(line.part == ARTICLE for line in lines)
 
 
 class Page(NamedTuple):
-    """A page's place in its site, and its lines."""
+    """A page's path, and its lines."""
 
-    host: str | None
-    path: str | None
+    path: str
     lines: list[Line]
 
 
-def nearer(page: Page, before: Page | None, after: Page | None) -> list[Line] | None:
-    """The lines of the neighbour on the same host whose path shares the
-    longer beginning with the page's path."""
-    near = [p for p in (before, after) if p and page.host and p.host == page.host]
-    return max(near, key=lambda p: len(os.path.commonprefix([p.path, page.path]))).lines if near else None
+class Copies:
+    """Neighbouring pages of a site with the same lines, and the pages with
+    other lines before and after them."""
+
+    __slots__ = ("site", "texts", "last", "before", "after", "complete")
+
+    def __init__(self, site: tuple, texts: list[str], page: Page, before: Page | None):
+        self.site, self.texts, self.last, self.before = site, texts, page, before
+        self.after, self.complete = None, False
+
+    def nearer(self, path: str) -> list[Line] | None:
+        """The lines of the neighbour whose path shares the longer beginning
+        with ``path``."""
+        near = [p for p in (self.before, self.after) if p]
+        return max(near, key=lambda p: len(os.path.commonprefix([p.path, path]))).lines if near else None
+
+
+def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first key of a sorted partition, and the keys of its outer pages: the
+    first and the last with lines, and next to each the nearest that differs."""
+    first, head, tail = None, [], []
+    for batch in batches:
+        for row in batch.to_pylist():
+            first = first or row
+            if row["lines"] is not None:
+                if len(head) < 2 and (not head or head[0]["lines"] != row["lines"]):
+                    head.append(row)
+                tail = _moved(tail, row)
+    if first:
+        yield pa.RecordBatch.from_pylist([{"first": first, "head": head, "tail": tail}], schema=to_arrow_schema(_ENDS))
+
+
+def _moved(nearest: list, page) -> list:
+    """The nearest page, and the nearest with other lines than that, once
+    ``page`` has been passed."""
+    return [page, *(nearest[1:] if nearest and nearest[0]["lines"] == page["lines"] else nearest[:1])]
+
+
+_KEY = ("page host", "page path", "page hash")
+_PLACE = "`page host` string, `page path` string, `page hash` long"
+_SPOT = StructType(
+    [StructField("page host", StringType()), StructField("page path", StringType()), StructField("page hash", LongType()), StructField("lines", BinaryType())]
+)
+_ENDS = StructType([StructField("first", _SPOT), StructField("head", ArrayType(_SPOT)), StructField("tail", ArrayType(_SPOT))])
+
+
+def _digests(columns: dict[str, list]) -> dict[str, list]:
+    """A digest of each page's site and lines; null if there is nothing to
+    compare."""
+    found = []
+    for host, html in zip(columns["page host"], columns["page html"]):
+        lines = page_lines(html) if host else []
+        found.append(blake2b("\0".join([host, *(line.text for line in lines)]).encode("utf-8", "surrogatepass"), digest_size=16).digest() if lines else None)
+    return {"lines": found}
+
+
+def _stretches(placed: DataFrame) -> tuple[list[tuple], list[tuple]]:
+    """Cut the sorted pages into stretches: the first key of each, and the keys
+    of the pages outside that its own pages are compared with, each with the
+    stretch's number."""
+    spark = placed.sparkSession
+    digests = written(map_rows(placed, lambda: _digests, reads=("page host", "page html"), adds="lines binary", keeps=_KEY), "page-lines")
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), digests.count() // SLICE_ROWS))
+    # one row per partition
+    ends = digests.repartitionByRange(parts, *_KEY).sortWithinPartitions(*_KEY).mapInArrow(_ends, _ENDS).collect()
+    ends.sort(key=lambda e: e["first"][:3])
+    visits = []
+    for numbers, side in ((range(len(ends)), "tail"), (reversed(range(len(ends))), "head")):
+        nearest: list = []
+        for k in numbers:
+            visits += [(*page[:3], k) for page in nearest]
+            for page in reversed(ends[k][side]):
+                nearest = _moved(nearest, page)
+    return [e["first"][:3] for e in ends], visits
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", keeps: tuple[str, ...] | None = None) -> DataFrame:
     """``pages`` with ``main_text``, the text of each page without its template.
 
-    Pages are sorted by host and path and read in that order, so that each is
-    compared with the page before or after it, whichever path is nearer; a
-    page at the edge of a partition has one side, and a page alone on its
-    host, or without a URL, is judged by its markup alone.  Null html gives an
-    empty text.  ``keeps`` limits the columns that the result carries.
+    Pages are sorted by host and path, and each is compared with the nearest
+    page before or after it that has other lines, whichever path is nearer.
+    The order is cut into stretches that are read in parallel; the pages next
+    to a stretch are read with it, so the cuts don't change any text.  A page
+    alone on its host, or without a URL, is judged by its markup alone.  Null
+    html gives an empty text.  ``keeps`` limits the columns that the result
+    carries.
     """
     kept = [f for f in pages.schema if f.name != "main_text" and (keeps is None or f.name in keeps)]
     names = [f.name for f in kept]
-    place = (
-        F.regexp_extract(url, r"^\w+://([^/?#]*)", 1).alias("page host"),
-        F.regexp_extract(url, r"^\w+://[^/?#]*([^?#]*)", 1).alias("page path"),
+    placed = pages.select(
+        *[F.col(f"`{c}`") for c in names],
+        F.col(f"`{html}`").alias("page html"),
+        F.coalesce(F.regexp_extract(url, r"^\w+://([^/?#]*)", 1), F.lit("")).alias("page host"),
+        F.coalesce(F.regexp_extract(url, r"^\w+://[^/?#]*([^?#]*)", 1), F.lit("")).alias("page path"),
+        # the hash spreads pages that share one URL
+        F.xxhash64(html).alias("page hash"),
+    )
+    starts, visits = _stretches(placed.select("page html", *_KEY))
+    spark = pages.sparkSession
+    limits = spark.createDataFrame([(starts,)], f"`page limits` array<struct<{_PLACE}>>")
+    before = F.filter("page limits", lambda start: start <= F.struct(*_KEY))
+    at_home = placed.crossJoin(F.broadcast(limits)).select(*[f"`{c}`" for c in placed.columns], (F.size(before) - 1).alias("stretch"), F.lit(False).alias("visits"))
+    visitors = (
+        placed.select("page html", *_KEY)
+        .join(F.broadcast(spark.createDataFrame(visits, f"{_PLACE}, stretch int")), list(_KEY))
+        .groupBy(*_KEY, "stretch").agg(F.first("page html").alias("page html"))
+        .withColumn("visits", F.lit(True))
     )
-    # the hash spreads pages that share one URL
-    order = ("page host", "page path", F.xxhash64(html))
     ordered = (
-        pages.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*names, html])], *place)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        at_home.unionByName(visitors, allowMissingColumns=True)
+        .repartitionById(max(1, len(starts)), "stretch")
+        .sortWithinPartitions("stretch", *_KEY)
     )
 
-    def texts(pages: list[Page], before: Page | None, after: Page | None) -> list[str]:
-        around = [before, *pages, after]
-        return [main_text(page.lines, nearer(page, around[i], around[i + 2])) for i, page in enumerate(pages)]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(part, pages, before, after):
-            return pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in names), pa.array(texts(pages, before, after), pa.string())], names=[*names, "main_text"]
-            )
+        def result(part: pa.RecordBatch, found: list[tuple[Page, Copies | None]]) -> pa.RecordBatch:
+            texts = [main_text(page.lines, copies and copies.nearer(page.path)) for page, copies in found]
+            return pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*names, "main_text"])
 
-        before, waiting = None, None
+        copies: Copies | None = None
+        waiting: deque = deque()
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
-                columns = [part.column(c).to_pylist() for c in ("page host", "page path", html)]
-                pages = [Page(host, path, page_lines(body)) for host, path, body in zip(*columns)]
-                if waiting:
-                    yield result(*waiting, before, pages[0])
-                    before = waiting[1][-1]
-                waiting = (part, pages)
-        if waiting:
-            yield result(*waiting, before, None)
+                found, awaited = [], None
+                for stretch, host, path, body, visitor in zip(*[part.column(c).to_pylist() for c in ("stretch", *_KEY[:2], "page html", "visits")]):
+                    page, near = Page(path, page_lines(body)), None
+                    if host and page.lines:
+                        site, texts = (stretch, host), [line.text for line in page.lines]
+                        if copies and copies.site == site and copies.texts == texts:
+                            page = copies.last = Page(path, copies.last.lines if copies.last.lines == page.lines else page.lines)
+                        else:
+                            previous, copies = copies, Copies(site, texts, page, copies.last if copies and copies.site == site else None)
+                            if previous:
+                                previous.after, previous.complete = page if previous.site == site else None, True
+                        near = None if has_article(page.lines) else copies
+                    if not visitor:
+                        found.append((page, near))
+                        awaited = near or awaited
+                # filtering copies the kept columns, so that waiting rows don't hold the pages
+                waiting.append((part.select(names).filter(pc.invert(part.column("visits"))), found, awaited))
+                while waiting and (waiting[0][2] is None or waiting[0][2].complete):
+                    yield result(*waiting.popleft()[:2])
+        for part, found, _ in waiting:
+            yield result(part, found)
 
     return ordered.mapInArrow(run, StructType([*kept, StructField("main_text", StringType())]))
