@@ -31,16 +31,21 @@ WINDOW = 20
 #: that 20 characters can have is 4.32 bits.
 LEAST_ENTROPY = {"hex": 3.0, "alnum": 3.6, "base64": 3.7}
 #: Candidates that are no secrets: plain words and numbers, paths, identifiers
-#: with separators between words, UUIDs, documented sample keys.
+#: with separators between words, UUIDs.
 ALLOWED = (
     r"^[A-Za-z]+$",
     r"^[0-9]+$",
     r"^[A-Za-z]*(?:[/_=+-]+[A-Za-z]*)+$",
     r"^(?:[a-z]+|[0-9]+)(?:[/_-]+(?:[A-Za-z]+|[0-9]+))*$",
     r"^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"(?i:example|sample|placeholder|xxxx|0123456789|abcdefgh)",
 )
-
+#: Parts of a candidate that are samples: 40-character keys from manuals, and
+#: what lies between two separators and holds one of these words.  They say
+#: nothing about the rest of the candidate, which may name or hold a real key.
+SAMPLES = (
+    r"[A-Za-z0-9+/]{30}EXAMPLEKEY|"
+    r"[/_=+-]?(?<![A-Za-z0-9])[A-Za-z0-9]*?(?i:example|sample|placeholder|xxxx|0123456789|abcdefgh)[A-Za-z0-9]*+[/_=+-]?"
+)
 
 #: Replaces a secret in a redacted text.
 PLACEHOLDER = "[secret]"
@@ -79,9 +84,14 @@ def best_window_entropy(string: Column, window: int = WINDOW) -> Column:
     return F.aggregate(places, start, move, lambda s: s["best"])
 
 
-def _is_random(string: Column) -> Column:
-    """Whether no allow-list pattern explains a candidate and its entropy is
-    high for its character class."""
+def _is_random(candidate: Column) -> Column:
+    """Whether a candidate is random anywhere outside its sample parts."""
+    return F.exists(F.split(candidate, SAMPLES, -1), lambda rest: F.coalesce(_is_random_string(rest), F.lit(False)))
+
+
+def _is_random_string(string: Column) -> Column:
+    """Whether no allow-list pattern explains a string and its entropy is high
+    for its character class."""
     least = (
         F.when(string.rlike(r"^[0-9A-Fa-f]+$"), LEAST_ENTROPY["hex"])
         .when(string.rlike(r"^[0-9A-Za-z]+$"), LEAST_ENTROPY["alnum"])
