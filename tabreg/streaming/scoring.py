@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from tabreg.operators.model import PriceModel
-from tabreg.streaming.common import parquet_stream, run_available
+from tabreg.streaming.common import counted, parquet_stream, run_available, run_recorded
 
 SCORED_COLUMNS = ("id", "listed_at", "unseen", "prediction")
 
@@ -48,22 +47,25 @@ def score_stream(
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
+    timings: str | None = None,
+) -> None:
     """Score every file that has landed in ``source`` since the last run and
-    stop (``availableNow``).  Run it again to pick up newer files.  Returns the
-    finished run."""
+    stop (``availableNow``).  Run it again to pick up newer files.  The rows and
+    times of each micro-batch go to the folder ``timings`` if given."""
     model = PriceModel.load(model_path)
     rows = parquet_stream(spark, source, schema, max_files_per_trigger)
     query = (
-        scoring_frame(model, rows)
+        counted(scoring_frame(model, rows))
         .writeStream.format("parquet")
         .partitionBy("status")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start(out)
     )
-    run_available(query)
-    return query
+    if timings:
+        run_recorded(spark, query, timings)
+    else:
+        run_available(query)
 
 
 def read_scored(spark: SparkSession, out: str) -> DataFrame:
