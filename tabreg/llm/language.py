@@ -24,6 +24,8 @@ SHORT, STARTS = 160, 8
 #: Prediction for texts without a letter.
 UNDETERMINED = "und"
 
+#: Stretches that would leave a passage without letters.
+_NO_LETTERS = r"[\x00-@\[-`{-\x7F]+|[^\p{L}\p{M}]{3,}"
 _PAD, _SPACE, _FIRST = 0, 1, 2
 _TO_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -135,19 +137,25 @@ class CrossParser:
 
 
 def language_samples(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id") -> dict[str, bytes]:
-    """A bounded sample of letters for each language: the starts of up to
-    ``SAMPLE_DOCUMENTS`` documents spread over the keys' hashes."""
-    usable = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull() & F.col(key).isNotNull())
+    """A bounded sample of letters for each language: one passage each of up to
+    ``SAMPLE_DOCUMENTS`` documents spread over the keys' hashes.
+
+    The passage lies anywhere in the document, as the key's hash says, so that
+    headers which documents share don't fill the sample.
+    """
+    usable = labelled.where(F.col(language).isNotNull() & F.col(key).isNotNull() & F.col(text).rlike(r"\p{L}"))
     h = F.xxhash64(key, F.lit("sample"))
     chosen = (
         usable.groupBy(language, F.pmod(h, F.lit(SAMPLE_DOCUMENTS)))
         .agg(F.min(F.struct(h.alias("h"), F.col(key))).alias("first"))
         .select(F.col(language).alias("of"), F.col(f"first.{key}").alias("chosen"))
     )
+    letters = F.regexp_replace(text, _NO_LETTERS, " ")
+    place = F.pmod(F.xxhash64(key, F.lit("place")), F.greatest(F.length(letters) - SAMPLE_CHARS, F.lit(0)) + 1) + 1
     # SAMPLE_DOCUMENTS rows per language at most
     rows = (
         usable.join(F.broadcast(chosen), (F.col(key) == F.col("chosen")) & (F.col(language) == F.col("of")))
-        .select(language, F.col(key).alias("k"), F.substring(text, 1, SAMPLE_CHARS).alias("t"))
+        .select(language, F.col(key).alias("k"), F.substring(letters, place.cast("int"), F.lit(SAMPLE_CHARS)).alias("t"))
         .groupBy(language, "k").agg(F.min("t").alias("t"))
         .collect()
     )
