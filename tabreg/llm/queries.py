@@ -16,6 +16,7 @@ from tabreg.llm.fingerprints import as_hex, fingerprint_documents, likeness, wit
 from tabreg.llm.fingerprints import fingerprint as fingerprint_of
 from tabreg.llm.language import identify_language, language_samples
 from tabreg.llm.licenses import scan_licenses
+from tabreg.llm.manifest import build_manifest, folded, leaf_hash
 from tabreg.llm.near_duplicates import near_duplicates
 from tabreg.llm.page_text import extract_main_text
 from tabreg.llm.secrets import PATTERNS, find_secrets
@@ -153,3 +154,21 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     samples = language_samples(docs.where(~held_out()).select("doc_id", "text", "lang"))
     found = identify_language(docs.select("doc_id", "text"), samples, keeps=("doc_id",))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's proof that it belongs to the dataset, tried on tampered
+    copies: every third document's text is lower-cased before the check."""
+    docs = read_table(spark, base, "documents")
+
+    def leaf(text: Column) -> Column:
+        return leaf_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars").cast("long"), text)
+
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf(lowered))
+    leaves = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), tampered.alias("tampered"))
+    proven = build_manifest(leaves, "lang", ("doc_id",)).withColumn("folded_root", folded(F.coalesce("tampered", "leaf"), F.col("proof")))
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["left"], s["right"])), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
