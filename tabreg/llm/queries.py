@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabreg.llm.bpe import encode_documents
 from tabreg.llm.decontamination import find_benchmark_text
+from tabreg.llm.fill_in_middle import move_middles, restored
 from tabreg.llm.fingerprints import as_hex, fingerprint_documents, likeness, with_next
 from tabreg.llm.fingerprints import fingerprint as fingerprint_of
 from tabreg.llm.language import identify_language, language_samples
@@ -172,3 +173,18 @@ def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
     return proven.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
     )
+
+
+def middles_moved(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's form for fill-in-the-middle training, with digests of
+    the output and of the text restored from it."""
+    moved = move_middles(read_table(spark, base, "documents").select("doc_id", "text"), keeps=("doc_id",))
+    return moved.select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
