@@ -20,6 +20,7 @@ from tabreg.llm.licenses import scan_licenses
 from tabreg.llm.manifest import build_manifest, folded, leaf_hash
 from tabreg.llm.near_duplicates import near_duplicates
 from tabreg.llm.page_text import extract_main_text
+from tabreg.llm.quality import fit_quality, score_quality
 from tabreg.llm.secrets import PATTERNS, find_secrets
 from tabreg.llm.sharding import assign_shards
 from tabreg.llm.toxicity import fit_toxicity, score_toxicity
@@ -188,3 +189,16 @@ def middles_moved(spark: SparkSession, base: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents are worth keeping: not too short, not repeating
+    themselves, and good by trees learned from the labelled documents that are
+    not held out."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    labels = read_table(spark, base, "labels").select("doc_id", "quality")
+    model = fit_quality(docs.where(~held_out()).join(labels, "doc_id"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return score_quality(docs, model, keeps=("doc_id",)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("good")).alias("kept")
+    )

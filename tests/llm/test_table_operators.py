@@ -135,7 +135,8 @@ def find_items(spark, base):
         (queries.contaminated_documents, "documents"), (queries.document_shards, "documents"), (queries.document_fingerprints, "documents"),
         (queries.toxicity_scores, "documents"), (queries.page_texts, "pages"), (queries.license_labels, "documents"),
         (queries.document_groups, "documents"), (queries.token_digests, "documents"), (queries.secret_spans, "documents"),
-        (queries.document_languages, "documents"),
+        (queries.document_languages, "documents"), (queries.quality_verdicts, "documents"), (queries.dataset_manifest, "documents"),
+        (queries.middles_moved, "documents"),
     ],
 )
 def test_queries_return_a_row_for_every_row(spark, odd_dir, tmp_path, query, table):
