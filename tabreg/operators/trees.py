@@ -83,6 +83,27 @@ def tree_table(spark: SparkSession, model: PriceModel, path: str) -> DataFrame:
     )
 
 
+def split_rows(spark: SparkSession, model: PriceModel, path: str) -> list[list[dict]]:
+    """Each tree's nodes in order, with categories as codes: ``weight`` of the
+    tree, ``left``, ``right``, ``slot``, ``levels`` (-1 for numeric splits),
+    ``goes_left`` (codes, or one threshold), ``prediction`` and ``rows``.
+
+    A model has few trees of bounded depth, so they fit on the driver.
+    """
+    model.trees.write().save(path)
+    weights = dict(spark.read.parquet(f"{path}/treesMetadata").select("_1", "_3").collect())
+    n = F.col("nodeData")
+    nodes = spark.read.parquet(f"{path}/data").select(
+        "treeID", n["id"].alias("node"), n["leftChild"].alias("left"), n["rightChild"].alias("right"), n["split"]["featureIndex"].alias("slot"),
+        n["split"]["numCategories"].alias("levels"), n["split"]["leftCategoriesOrThreshold"].alias("goes_left"), n["prediction"].alias("prediction"),
+        n["rawCount"].alias("rows"),
+    )
+    trees: dict[int, list[dict]] = {}
+    for row in nodes.orderBy("treeID", "node").collect():
+        trees.setdefault(row["treeID"], []).append(row.asDict() | {"weight": weights[row["treeID"]]})
+    return list(trees.values())
+
+
 def gain_importances(spark: SparkSession, nodes: DataFrame, features: tuple[str, ...]) -> DataFrame:
     """``slot, feature, importance`` from the rows of ``tree_table``.
 
