@@ -6,7 +6,9 @@ lines of both pages are aligned by a longest common subsequence and the shared
 ones are deleted.  Passages that an article quotes or reprints are also
 shared, and menus or adverts can be unique to a page, so markup has the last
 word where it speaks: lines inside an ``article`` or ``main`` element stay,
-lines inside navigation, footers, adverts and the like go.
+lines inside navigation, footers, adverts and the like go.  Names that only
+remind of such parts, like ``related-work``, prove nothing: what they hold goes
+if the neighbour has it too.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ TABLE_BITS = 1 << 28
 #: Elements whose content is never text of the page.
 _RAW = "script|style|noscript|template|textarea|title|iframe|svg"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>", re.S | re.I
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>", re.S | re.I
 )
 _BLOCKS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -45,19 +47,21 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _MAIN = frozenset(("article", "main"))
 #: Elements that are never template, whatever their attributes say.
-_NEVER = _MAIN | {"html", "body"}
+_NEVER = _MAIN | {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6"}
 _TEMPLATE = frozenset("nav header footer aside menu dialog button select head".split())
 #: Words in class, id or role attributes that mark parts around an article.
 _WORDS = (
     r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav\w*|"
     r"newsletter|notice|popup|promo|related|replies|share|sidebar|social|sponsor\w*|subscribe)"
 )
-#: A name like ``site-footer`` only hints at such a part: ``no-sidebar`` says
-#: something about the elements inside.  A word of its own names the part.
+#: A name like ``site-footer`` only hints at such a part: ``share-price`` is
+#: text, and ``no-sidebar`` says something about the elements inside.  A word of
+#: its own names the part.
 _HINTS = re.compile(rf"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?{_WORDS}(?=[\s\"'_>-]|$)", re.I)
 _NAMES = re.compile(rf"(?:class|id|role)\s*=\s*(?:\"(?:[^\">]*\s)?|'(?:[^'>]*\s)?)?{_WORDS}(?=[\s\"'>]|$)", re.I)
-PLAIN, HINTED, NAMED = 0, 1, 2
-OWN, ARTICLE, TEMPLATE = 0, 1, 2
+PLAIN, HINTED, FORM, NAMED = 0, 1, 2, 3
+#: Lines in ``DOUBT`` lie in an article, inside an element that hints at template.
+OWN, ARTICLE, TEMPLATE, DOUBT = 0, 1, 2, 3
 
 
 class Line(NamedTuple):
@@ -86,7 +90,7 @@ def sign_of(name: str, attributes: str) -> int:
         return NAMED
     if attributes and _HINTS.search(attributes):
         return NAMED if _NAMES.search(attributes) else HINTED
-    return HINTED if name == "form" else PLAIN
+    return FORM if name == "form" else PLAIN
 
 
 def judge(elements: list[Element]) -> None:
@@ -95,9 +99,8 @@ def judge(elements: list[Element]) -> None:
 
     An element that only hints at being template, or that holds a ``main``,
     merely wraps the articles in it.  Articles in an element that names itself
-    template are teasers or comments, unless the page has no others.  Without
-    any article, a hint on an element with most of the page's text is no sign
-    of template either.
+    template are teasers or comments, unless the page has no others.  A form or
+    a hint around most of the page's text is no sign of template either.
     """
     page = elements[0]
     for e in reversed(elements[1:]):
@@ -114,13 +117,15 @@ def judge(elements: list[Element]) -> None:
     for e in elements[1:]:
         if e.articles or e.mains:
             template = e.sign == NAMED and not e.mains and others
-        elif e.sign == HINTED and not (page.articles or page.mains):
+        elif e.sign == FORM:
             template = 2 * e.chars <= page.chars
         else:
             # an article's header holds its title
-            template = e.sign != PLAIN and not (e.name == "header" and e.parent.part == ARTICLE)
+            template = e.sign == NAMED and not (e.name == "header" and e.parent.part in (ARTICLE, DOUBT))
         if e.parent.part == TEMPLATE or template:
             e.part = TEMPLATE
+        elif e.sign == HINTED and e.parent.part == ARTICLE and 2 * e.chars <= page.chars:
+            e.part = DOUBT
         else:
             e.part = ARTICLE if e.name in _MAIN else e.parent.part
 
@@ -237,15 +242,17 @@ def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
     ``neighbour`` is a page with other lines; one with the same lines would
     tell nothing about the template.
     """
-    if has_article(lines):
-        return "\n\n".join(line.text for line in lines if line.part == ARTICLE)
-    shared = shared_lines([line.text for line in lines], [line.text for line in neighbour or ()])
-    return "\n\n".join(line.text for i, line in enumerate(lines) if line.part == OWN and i not in shared)
+    parts = {line.part for line in lines}
+    stays, compared = (ARTICLE, DOUBT) if parts & {ARTICLE, DOUBT} else (None, OWN)
+    others = neighbour if neighbour and compared in parts else ()
+    shared = shared_lines([line.text for line in lines], [line.text for line in others])
+    return "\n\n".join(line.text for i, line in enumerate(lines) if line.part == stays or (line.part == compared and i not in shared))
 
 
-def has_article(lines: list[Line]) -> bool:
+def is_decided(lines: list[Line]) -> bool:
     """Whether markup alone decides on every line of a page."""
-    return any(line.part == ARTICLE for line in lines)
+    parts = {line.part for line in lines}
+    return ARTICLE in parts and DOUBT not in parts
 
 
 class Page(NamedTuple):
@@ -339,7 +346,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ke
     The order is cut into stretches that are read in parallel; the pages next
     to a stretch are read with it, so the cuts don't change any text.  A page
     alone on its host, or without a URL, is judged by its markup alone.  Null
-    html gives an empty text.  ``keeps`` limits the columns that the result
+    html gives an empty text; pages of any length are read whole.  ``keeps`` limits the columns that the result
     carries.
     """
     kept = [f for f in pages.schema if f.name != "main_text" and (keeps is None or f.name in keeps)]
@@ -390,7 +397,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ke
                             previous, copies = copies, Copies(site, texts, page, copies.last if copies and copies.site == site else None)
                             if previous:
                                 previous.after, previous.complete = page if previous.site == site else None, True
-                        near = None if has_article(page.lines) else copies
+                        near = None if is_decided(page.lines) else copies
                     if not visitor:
                         found.append((page, near))
                         awaited = near or awaited
