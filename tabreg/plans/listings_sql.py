@@ -197,6 +197,22 @@ SELECT id, material, shape, weight, brand, shop, price, listed_at, ingested_at F
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_NEWEST_FIRST}, price DESC NULLS LAST, {_HIGHEST_FIRST}) = 1
 """
 
+#: Current listings whose last listing time lies 90 days or more before the latest of all.
+LISTINGS_IDLE_FOR_90_DAYS_SQL = f"""
+WITH current_rows AS ({CURRENT_LISTINGS_SQL}), latest AS (SELECT max(listed_at) AS now FROM gem_prices)
+SELECT shop, id, listed_at, CAST((epoch_us(now) - epoch_us(listed_at)) // 86400000000 AS INTEGER) AS idle_days
+FROM current_rows, latest WHERE epoch_us(now) - epoch_us(listed_at) >= 90 * 86400000000
+"""
+
+#: Every price that a listing had, with the time it held.
+PRICE_VERSIONS_SQL = f"""
+WITH versions AS (
+  SELECT * FROM gem_prices
+  QUALIFY row_number() OVER (PARTITION BY id, listed_at ORDER BY {_NEWEST_FIRST}, price DESC NULLS LAST, {_HIGHEST_FIRST}) = 1
+)
+SELECT id, listed_at, lead(listed_at) OVER (PARTITION BY id ORDER BY listed_at), material, shape, weight, brand, shop, price FROM versions
+"""
+
 COMPARABLE_LISTINGS_SQL = f"""
 WITH priced AS ({CURRENT_LISTINGS_SQL}),
 new AS (
