@@ -4,19 +4,21 @@ Codes are 0.0, 1.0, ... by row count descending; equal counts are ordered
 by label ascending (code-point order, so upper case sorts first).  Labels
 are compared exactly.  Nulls get no code.
 
-``vocabulary_table`` computes them with a partial count per label and one
-small ranking per column over the distinct labels.  ``fit_indexer`` turns
-that table into stock ``StringIndexerModel`` stages that the model pipeline
-uses, whose labels travel with the model to the executors.
+``vocabulary_table`` counts labels and ranks them by ranges of neighbouring
+ones, so a column may have more labels than a task can hold.  ``fit_indexer``
+turns the counts into stock ``StringIndexerModel`` stages that the model
+pipeline uses, whose labels travel with the model to the executors.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabreg.operators.ranking import number_rows
+
 
 def long_categories(df: DataFrame, cols: list[str] | tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
     """Unpivot ``cols`` into ``(column_name, value)`` rows, nulls dropped;
@@ -30,17 +32,18 @@ def long_categories(df: DataFrame, cols: list[str] | tuple[str, ...], extra: tup
     return long.where(F.col("value").isNotNull())
 
 
+def label_counts(df: DataFrame, cols: list[str] | tuple[str, ...]) -> DataFrame:
+    """``column_name, label, cnt`` for each categorical column."""
+    return long_categories(df, cols).groupBy("column_name", F.col("value").alias("label")).agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def vocabulary_table(df: DataFrame, cols: list[str] | tuple[str, ...]) -> DataFrame:
-    """``column_name, label, cnt, code`` for each categorical column."""
-    counts = (
-        long_categories(df, cols)
-        .groupBy("column_name", F.col("value").alias("label"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    order = Window.partitionBy("column_name").orderBy(F.desc("cnt"), F.asc("label"))
-    return counts.select(
-        "column_name", "label", "cnt", (F.row_number().over(order) - 1).cast("double").alias("code")
-    )
+    """``column_name, label, cnt, code`` for each categorical column.
+
+    ``df`` is read once, here; the table is kept in shared storage.
+    """
+    ranked = number_rows(label_counts(df, cols), ("column_name",), (F.desc("cnt"), F.asc("label")))
+    return ranked.select("column_name", "label", "cnt", F.col("position").cast("double").alias("code"))
 
 
 def join_codes(df: DataFrame, vocabulary: DataFrame, cols: list[str] | tuple[str, ...], suffix: str = "_code") -> DataFrame:
@@ -65,18 +68,17 @@ def fit_indexer(
     """Fit the vocabularies of ``cols``: one ``StringIndexerModel`` per column,
     chained in a ``PipelineModel``.
 
-    The vocabularies come from ``vocabulary_table`` (one distributed
-    counting pass, the same order as the vocabulary reports) and become part
-    of the model, as with ``StringIndexer``; to encode without a model, use
-    ``join_codes``.  Each column gets its own single-column
+    The vocabularies come from one distributed counting pass, are in the order
+    of ``vocabulary_table`` and become part of the model, as with
+    ``StringIndexer``; to encode without a model, use ``join_codes``, and for
+    more labels than a model should hold, ``target_means``.  Each column gets its own single-column
     model, so the extra code of a null or unseen value is that column's own
     number of labels.
     """
     cols = list(cols)
-    rows = vocabulary_table(df, cols).select("column_name", "label", "code").collect()
-    labels: dict[str, list[tuple[float, str]]] = {c: [] for c in cols}
-    for r in rows:
-        labels[r.column_name].append((r.code, r.label))
+    labels: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
+    for r in label_counts(df, cols).collect():
+        labels[r.column_name].append((-r.cnt, r.label))
     stages = [
         StringIndexerModel.from_labels(
             [label for _, label in sorted(labels[c])], inputCol=c, outputCol=f"{c}{suffix}",

@@ -13,7 +13,6 @@ they are sorted by mean target and split as sets.
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass, replace
 
 from pyspark import StorageLevel
@@ -225,17 +224,3 @@ def fit_price_model(
         if persist:
             rows.unpersist()
     return PriceModel(PipelineModel(stages=[indexer, asm, trees]), spec)
-
-
-def staged_mse(model: PriceModel, df: DataFrame, handle_invalid: str | None = None) -> list[float]:
-    """Mean squared error of the prediction after 1, 2, ... trees, in one pass.
-
-    A model of ``t`` trees is the first ``t`` trees of a longer fit with the
-    same settings, so this scores every shorter model too.
-    """
-    feats = model.features(df, handle_invalid)
-    return list(model.trees.evaluateEachIteration(feats, "squared"))
-
-
-def rmse_of(mse: float) -> float:
-    return math.sqrt(mse) if mse is not None and mse >= 0 else float("nan")

@@ -71,7 +71,3 @@ def score_stream(
 def read_scored(spark: SparkSession, out: str) -> DataFrame:
     """Committed scored rows of a scoring stream's output."""
     return spark.read.parquet(out).where(F.col("status") == "scored").select(*SCORED_COLUMNS)
-
-
-def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).where(F.col("status") == "quarantine")

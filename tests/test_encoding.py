@@ -6,10 +6,10 @@ import pytest
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from tabreg.operators.assembly import assembler, features_array
-from tabreg.operators.indexing import fit_indexer, indexer_labels, vocabulary_table
+from tabreg.operators.assembly import assemble_features, assembler, features_array
+from tabreg.operators.indexing import fit_indexer, index_columns, indexer_labels, join_codes, vocabulary_table
 from tabreg.sources.csv import csv_scan, schema_report, write_csv
-from tabreg.spec import FeatureSpec
+from tabreg.spec import LISTING_SPEC, FeatureSpec
 
 
 def test_vocabulary_ties_sort_by_label(spark):
@@ -61,8 +61,7 @@ def test_slot_order_is_categories_then_numbers(spark):
         [("Gold", "Ring", 12, "A", "Shop", 100), ("Gold", "Pin", 7, "B", "Shop", 50), ("Silver", "Ring", 3, "A", "Web", 9)],
         "material STRING, shape STRING, weight INT, brand STRING, shop STRING, price INT",
     )
-    coded = fit_indexer(df, spec.categorical).transform(df)
-    rows = assembler(spec).transform(coded).select(features_array()).collect()
+    rows = assemble_features(index_columns(df, spec.categorical), spec).select(features_array()).collect()
     assert [r[0] for r in rows] == [[0.0, 0.0, 0.0, 0.0, 12.0], [0.0, 1.0, 1.0, 0.0, 7.0], [1.0, 0.0, 0.0, 1.0, 3.0]]
 
 
@@ -71,3 +70,11 @@ def test_vocabulary_counts_every_copy(spark):
     rows = vocabulary_table(df, ["v"]).orderBy("code").collect()
     assert [(r.label, r.cnt) for r in rows] == [("Y ", 3), ("x", 2), ("y", 1)]
     assert vocabulary_table(df, ["v"]).agg(F.max("code")).first()[0] == 2.0
+
+
+def test_encoding_reads_the_table_once_more_than_counting(spark, small_dir):
+    """The vocabulary is counted when it is made; encoding reads its stored copy."""
+    df = spark.read.parquet(f"{small_dir}/gem_prices.parquet")
+    coded = join_codes(df, vocabulary_table(df, LISTING_SPEC.categorical), LISTING_SPEC.categorical)
+    plan = coded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ingested_at#") > 0 and plan.count("Relation [id#") == 1
