@@ -1,20 +1,23 @@
 """License scans: ordered signature rules over a text's words.
 
 Every rule is a pattern over lower-cased words joined by single spaces, so
-"CC BY-SA 4.0" reads ``cc by sa 4 0``.  The rules are built from license
-families, their versions and the ways to name them.  A rule runs only on texts
-that hold its keyword.  Detections may overlap: one that lies within another
+"CC BY-SA 4.0" reads ``cc by sa 4 0``.  Hand-written rules know license texts,
+notices and short names; others are built from license families, their
+versions and the ways to name them.  A rule runs only on texts that hold its
+keyword.  Detections may overlap: one that lies within another
 of the same or a higher priority is suppressed.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tabreg.llm.decontamination import words_of
+from tabreg.llm.license_rules import BARE_NAMES, LICENSE_TEXTS, NOTICES, SHORT_NAMES
 from tabreg.llm.rows import map_rows
 
 #: Phrases whose every place is reported, with their labels.
@@ -45,7 +48,7 @@ FAMILIES = {
     "fdl": ("documentation", "free documentation licen[sc]e", "", ("1.1", "1.2", "1.3")),
     "unlicense": ("unlicense", "unlicense", "", ()),
     "wtfpl": ("wtfpl", "wtfpl", "", ("1", "2")),
-    "public-domain": ("domain", "(?:in|into|to) the public domain", "public domain dedication", ()),
+    "public-domain": ("domain", "public domain dedication", "", ()),
     "cc0": ("cc0", "cc0", "", ("1.0",)),
     "copyright": ("copyright", "copyright (?:c |© )?(?:19|20)[0-9][0-9]", "", ()),
     "proprietary": ("proprietary", "proprietary and confidential", "proprietary licen[sc]e", ()),
@@ -62,6 +65,7 @@ COMMONS = {
 COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 #: Words before a name that grant the license, and their keyword-free pattern.
 GRANT = "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?(?:gnu )?"
+SPDX_TAG = "spdx license identifier "
 
 
 @dataclass(frozen=True)
@@ -76,10 +80,22 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """All rules, most specific first: grants before bare names, versions
-    before unversioned names, full names before short ones."""
+    """All rules, most specific first: license texts and notices, then grants
+    before names alone, versions before unversioned names, full names before
+    short ones."""
     rules = []
 
+    def written(label, keyword, pattern, priority):
+        rules.append(Rule(label, f" {keyword}".encode(), re.compile(f" {pattern}(?= )".encode()), priority, min(1.0, 0.3 + priority / 10)))
+
+    for priority, known in ((9, LICENSE_TEXTS), (8, NOTICES), (3, SHORT_NAMES)):
+        for label, keyword, pattern in known:
+            written(label, keyword, pattern, priority)
+    for label, keyword, pattern in SHORT_NAMES:
+        written(label, keyword, f"(?:{GRANT}|{SPDX_TAG}){pattern}", 7)
+    for label, name in BARE_NAMES:
+        written(label, name, f"(?:{GRANT}|{SPDX_TAG}){name}", 5)
+
     def add(label, keyword, name, versions, short):
         for version in (*versions, None):
             tail = "" if version is None else r" (?:licen[sc]e )?(?:version |v ?)?" + version.removesuffix(".0").replace(".", " ") + ("(?: 0)?" if version.endswith(".0") or "." not in version else "")
@@ -122,11 +138,11 @@ class LicenseScanner:
     def scan(self, text: str | None) -> dict:
         words = words_of(text)
         line = b" " + b" ".join(words) + b" "
-        base = []
+        places = []
         for phrase, label in self.phrases.items():
             at = line.find(phrase)
             while at >= 0:
-                base.append({"label": label, "first_word": line.count(b" ", 0, at), "n_words": phrase.count(b" ") - 1})
+                places.append((at, label, phrase.count(b" ") - 1))
                 at = line.find(phrase, at + 1)
         found = [
             (m.start(), m.end(), rule)
@@ -135,11 +151,24 @@ class LicenseScanner:
             for rule in rules
             for m in rule.pattern.finditer(line)
         ]
+        places.sort()
+        kept = outermost(found)
+        phrases = [{"label": label, "first_word": first, "n_words": n} for first, (_, label, n) in zip(word_numbers(line, places), places)]
         signatures = [
-            {"label": rule.label, "first_word": line.count(b" ", 0, start), "n_words": line.count(b" ", start, end), "confidence": rule.confidence}
-            for start, end, rule in outermost(found)
+            {"label": rule.label, "first_word": first, "n_words": line.count(b" ", start, end), "confidence": rule.confidence}
+            for first, (start, end, rule) in zip(word_numbers(line, kept), kept)
         ]
-        return {"n_words": len(words), "phrases": sorted(base, key=lambda b: b["first_word"]), "signatures": signatures}
+        return {"n_words": len(words), "phrases": phrases, "signatures": signatures}
+
+
+def word_numbers(line: bytes, spans: list[tuple]) -> Iterator[int]:
+    """The number of the word that begins at each span's start; spans are in
+    order, and counting goes on from one to the next."""
+    at = number = 0
+    for start, *_ in spans:
+        number += line.count(b" ", at, start)
+        at = start
+        yield number
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", keeps: tuple[str, ...] | None = None) -> DataFrame:
@@ -148,7 +177,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", keeps: tuple[str, ...] |
     Adds ``n_words``; ``phrases``, every place of a base phrase (``label``,
     ``first_word`` counted from 0, ``n_words``); and ``signatures``, the rule
     detections that no other contains, with a ``confidence`` up to 1.  Null
-    texts have no words.  ``keeps`` limits the columns the result carries.
+    texts have no words; texts of any length are scanned whole.  ``keeps`` limits the columns the result carries.
     """
 
     def make():
