@@ -184,7 +184,8 @@ def fit_quality(labelled: DataFrame, label: str = "quality", text: str = "text",
     def make():
         return lambda columns: {"counts": [count_text(t) for t in columns[text]]}
 
-    found = map_rows(labelled, make, reads=(text,), adds="counts array<long>", keeps=(label,)).orderBy("counts", label).collect()
+    found = map_rows(labelled, make, reads=(text,), adds="counts array<long>", keeps=(label,)).collect()
+    found.sort(key=lambda r: (r["counts"], r[label]))  # the same trees however rows arrive
     counts = np.array([r["counts"] for r in found], float).reshape(-1, len(COUNTS))
     return fit_trees(features_of(counts), np.array([r[label] for r in found]), tuple(FEATURES.values()))
 
