@@ -14,6 +14,7 @@ import json
 import os
 import struct
 import unicodedata
+from collections.abc import Callable
 
 import ahocorasick
 import regex
@@ -127,14 +128,14 @@ class WordEncoder:
             at -= lengths[at]
         return ids[::-1]
 
-    def _word(self, word: str) -> tuple[bytes, str]:
+    def _word(self, word: str) -> bytes:
         entry = self.words.get(word)
         if entry is None:
             ids = self.encode_word(word)
-            self.words[word] = entry = struct.pack(f"<{len(ids)}I", *ids), " ".join([self.names[i] for i in ids])
+            self.words[word] = entry = struct.pack(f"<{len(ids)}I", *ids)
         return entry
 
-    def _chunk(self, chunk: str) -> tuple[bytes, str]:
+    def _chunk(self, chunk: str) -> bytes:
         """Encodes a stretch of text without white space."""
         for memory in (self.words, self.chunks):
             if len(memory) >= REMEMBERED_WORDS:
@@ -143,54 +144,79 @@ class WordEncoder:
             self.apart.clear()
         # letter by letter: a final capital sigma has no form of its own here
         plain = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        found = [self._word(w) for w in ((plain,) if plain.isascii() and plain.isalpha() else _PIECES.findall(plain))]
-        entry = b"".join([x[0] for x in found]), " ".join([x[1] for x in found])
+        entry = b"".join([self._word(w) for w in ((plain,) if plain.isascii() and plain.isalpha() else _PIECES.findall(plain))])
         if len(chunk) <= LONGEST_REMEMBERED:
             self.chunks[chunk] = entry
         return entry
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """Packed ids of a whole text, and the text they decode to."""
-        found: list[tuple[bytes, str]] = []
+    def encode(self, text: str) -> bytes:
+        """Packed ids of a whole text."""
+        found: list[bytes] = []
         for piece in self.specials.splititer(text) if any(t in text for t in self.special) else (text,):
             if piece in self.special:
-                found.append((struct.pack("<I", self.special[piece]), piece))
+                found.append(struct.pack("<I", self.special[piece]))
             elif piece:
                 known = self.chunks.get
                 # str.split() also cuts at four control characters that are ordinary text here
                 chunks = _SPACES.split(piece) if any(c in piece for c in "\x1c\x1d\x1e\x1f") else piece.split()
                 found += [known(c) or self._chunk(c) for c in chunks if c]
-        return b"".join([x[0] for x in found]), " ".join([x[1] for x in found if x[1]])
+        return b"".join(found)
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids: token strings joined by spaces."""
-        return " ".join([self.names[i] for (i,) in struct.iter_unpack("<I", ids)])
+        names = self.names
+        return " ".join([names[i] for i in struct.unpack(f"<{len(ids) // 4}I", ids)])
+
+
+def _encoder(docs: DataFrame, tokenizer: str | None) -> Callable[[], WordEncoder]:
+    """Ships the tokenizer file and returns what loads it on an executor."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs.sparkSession.sparkContext.addFile(path)
+    name = os.path.basename(path)
+
+    def load() -> WordEncoder:
+        with open(SparkFiles.get(name), encoding="utf-8") as f:
+            return WordEncoder(json.load(f))
+
+    return load
 
 
 def encode_documents(
     docs: DataFrame, tokenizer: str | None = None, text: str = "text", keeps: tuple[str, ...] | None = None
 ) -> DataFrame:
-    """``docs`` with each text's token ids and what they decode to.
+    """``docs`` with each text's token ids and the text that these decode to.
 
     ``tokenizer`` is the path of a tokenizer definition with marked word ends
     (default: ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR``
     names); Spark ships the file to the executors.  Adds ``token_ids``
     (binary, little-endian unsigned 32-bit integers) and ``decoded``.  Null and
-    empty texts have no ids and decode to the empty string.  ``keeps`` limits
-    the columns of ``docs`` that the result carries.
+    empty texts have no ids and decode to the empty string; texts of any length
+    are encoded whole.  ``keeps`` limits the columns of ``docs`` that the result
+    carries.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs.sparkSession.sparkContext.addFile(path)
-    name = os.path.basename(path)
+    load = _encoder(docs, tokenizer)
 
     def make():
-        with open(SparkFiles.get(name), encoding="utf-8") as f:
-            encoder = WordEncoder(json.load(f))
+        encoder = load()
 
         def encode(columns):
-            pairs = [encoder.encode(t or "") for t in columns[text]]
-            return {"token_ids": [p[0] for p in pairs], "decoded": [p[1] for p in pairs]}
+            ids = [encoder.encode(t or "") for t in columns[text]]
+            return {"token_ids": ids, "decoded": [encoder.decode(i) for i in ids]}
 
         return encode
 
     return map_rows(docs, make, reads=(text,), adds="token_ids binary, decoded string", keeps=keeps)
+
+
+def decode_documents(
+    docs: DataFrame, tokenizer: str | None = None, token_ids: str = "token_ids", keeps: tuple[str, ...] | None = None
+) -> DataFrame:
+    """``docs`` with ``decoded``, the text of stored token ids.  Null ids decode
+    to null; ids that the tokenizer lacks fail the job."""
+    load = _encoder(docs, tokenizer)
+
+    def make():
+        encoder = load()
+        return lambda columns: {"decoded": [None if i is None else encoder.decode(i) for i in columns[token_ids]]}
+
+    return map_rows(docs, make, reads=(token_ids,), adds="decoded string", keeps=keeps)
