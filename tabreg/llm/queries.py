@@ -57,7 +57,7 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
     )
-    return assign_shards(docs, SHARDS).select(
+    return assign_shards(docs, SHARDS, key=("doc_id",)).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 

@@ -73,13 +73,13 @@ def deal(counts: list[int], owners: list[int], shards: int) -> list[tuple[int, i
     return runs
 
 
-def assign_shards(rows: DataFrame, shards: int, virtual_nodes: int = VIRTUAL_NODES) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, virtual_nodes: int = VIRTUAL_NODES, key: tuple[str, ...] | None = None) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the place in
     the shard, gapless from 0.
 
-    Shards hold equally many rows, give or take one.  All columns together
-    are the key that is hashed, so pass what identifies a row and leave long
-    texts out; columns named ``shard`` or ``slot`` are replaced.  Equal rows
+    Shards hold equally many rows, give or take one.  The columns in ``key``
+    are hashed (all, unless given), so a row stays where it is when others
+    change.  Leave long texts out; columns named ``shard`` or ``slot`` are replaced.  Equal rows
     are counted once and written out again at the end, each with a slot of
     its own.  Nulls are values like any other.
     """
@@ -92,7 +92,7 @@ def assign_shards(rows: DataFrame, shards: int, virtual_nodes: int = VIRTUAL_NOD
 
     total = rows.count()
     split = max(0, math.ceil(math.log2(max(1, total / (CELL_ROWS << RING_BITS)))))
-    place = F.xxhash64(F.lit("row"), *columns)
+    place = F.xxhash64(F.lit("row"), *[F.col(f"`{c}`") for c in key or rows.columns])
     distinct = written(
         rows.groupBy(*columns).agg(F.count("*").alias("row copies"))
         .withColumn("ring place", place)

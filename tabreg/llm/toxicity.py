@@ -119,7 +119,7 @@ def fit_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text",
 
     At most about ``max_documents`` rows are used, those with the lowest key
     hashes.  With no rows of one of the labels the model returns the other
-    label's smoothed share for every text.
+    label's smoothed share for every text, which is low without any rows.
     """
     labelled = labelled.where(F.col(label).isin(0, 1)).select(F.col(label).cast("int").alias(label), text, key)
     rows = labelled.count()
@@ -129,7 +129,7 @@ def fit_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text",
     chosen = choose_terms(labelled, label, text)
     places = {t: i for i, t in enumerate(chosen)}
     if not places:
-        share = labelled.agg((F.coalesce(F.sum(label), F.lit(0)) + 0.5) / (F.count("*") + 1)).first()[0]
+        share = labelled.agg((F.coalesce(F.sum(label), F.lit(0)) + 0.1) / (F.count("*") + 1)).first()[0]
         return TermModel({}, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, 1)))
 
     def make():

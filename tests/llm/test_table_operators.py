@@ -69,6 +69,14 @@ def test_shards_are_even_and_slots_gapless(spark, rows, copies):
         assert max(r.n for r in sizes.values()) - min(r.n for r in sizes.values()) <= 1
 
 
+def test_changed_values_leave_rows_in_their_shard(spark):
+    docs = spark.range(2000).withColumn("size", F.col("id") % 7)
+    before, after = (
+        {r["id"]: r.shard for r in assign_shards(d, 5, key=("id",)).collect()} for d in (docs, docs.withColumn("size", F.lit(9)))
+    )
+    assert before == after
+
+
 def test_a_full_shard_passes_rows_clockwise():
     runs = deal([6, 0, 0, 2], [0, 1, 2, 0], 3)
     assert sorted(runs) == [(0, 0, 3, 0, 0), (0, 3, 6, 1, 0), (3, 0, 2, 2, 0)]
