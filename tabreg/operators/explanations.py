@@ -14,6 +14,7 @@ which suits models of up to a dozen.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import factorial
 
@@ -43,19 +44,26 @@ class LeafEffects:
     sides: list[np.ndarray]
     effects: np.ndarray
 
-    def explain(self, features: np.ndarray) -> np.ndarray:
-        """The effects of each row's features, slot by slot."""
+
+def explainer(tables: LeafEffects) -> Callable[[np.ndarray], np.ndarray]:
+    """The function that gives the effects of each row's features, slot by
+    slot.  It is built here so that it is shipped to the Python workers by value."""
+    cuts_of, sides, effects = tables.cuts, tables.sides, tables.effects
+
+    def explain(features: np.ndarray) -> np.ndarray:
         out = np.empty(features.shape)
-        leaves = np.arange(self.effects.shape[0])
+        leaves = np.arange(len(effects))
         for start in range(0, len(features), _ROWS_AT_ONCE):
             part = features[start : start + _ROWS_AT_ONCE]
-            bits = np.zeros((len(part), len(leaves)), self.sides[0].dtype)
-            for slot, (cuts, side) in enumerate(zip(self.cuts, self.sides)):
+            bits = np.zeros((len(part), len(leaves)), sides[0].dtype)
+            for slot, (cuts, side) in enumerate(zip(cuts_of, sides)):
                 place = part[:, slot].astype(np.int64) if cuts is None else np.searchsorted(cuts, part[:, slot], "left")
                 bits |= side[place]
-            out[start : start + len(part)] = self.effects[leaves, bits].sum(axis=1)
+            out[start : start + len(part)] = effects[leaves, bits].sum(axis=1)
         return out
 
+    return explain
+
 
 def _leaves(tree: list[dict]) -> list[tuple[float, list[tuple[dict, bool, float]]]]:
     """Each leaf's weighted value and its way there: the splits, the side
@@ -136,13 +144,13 @@ def explain_prices(model: PriceModel, df: DataFrame, path: str, handle_invalid:
     model's trees.
     """
     tables = leaf_effects(df.sparkSession, model, path)
-    sent = df.sparkSession.sparkContext.broadcast(tables)
+    explain = explainer(tables)
     names = [f"{f}_effect" for f in model.spec.features]
     inputs = [f"{f}Index" if f in model.spec.categorical else f for f in model.spec.features]
 
     @F.pandas_udf(", ".join(f"{n} double" for n in names))
     def effects(features: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(sent.value.explain(features.to_numpy(float)), columns=names)
+        return pd.DataFrame(explain(features.to_numpy(float)), columns=names)
 
     scored = model.transform(df, handle_invalid)
     explained = scored.withColumn("effects", effects(F.struct(*[F.col(c).cast("double").alias(c) for c in inputs])))
