@@ -17,7 +17,8 @@ Up to 4 differing bits fall on the segments in one of two ways:
 
 These keys of 30 to 35 bits find every link.  Rows that share a key are
 verified by their real distance, and only as many links leave a group as
-connect it.
+connect it.  A group too large for one task is cut into blocks, and each pair
+of blocks is compared by a task of its own.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabreg.llm.rows import map_rows, written
 
@@ -43,6 +45,8 @@ _GENERATOR = 0b101011100011
 _SEGMENTS = ((0, 23), (23, 23), (46, 18))
 #: Groups up to this size are compared by shifting, larger ones block by block.
 _SMALL_GROUP, _BLOCK = 64, 1024
+#: The most fingerprints of one key that a task compares with each other.
+GROUP_ROWS = 1 << 14
 
 _BLANKS = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 
@@ -186,9 +190,75 @@ def linked(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndar
     return nodes[tied], nodes[label[tied]]
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+class _Groups:
+    """Takes rows sorted by key in pieces of any size, and gives whole groups of
+    up to ``most`` rows, and blocks of half as many rows from larger ones."""
+
+    def __init__(self, most: int | None):
+        self.most = most
+        self.keys, self.prints = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.open: tuple[int, int] | None = None  # a large group's key and rows so far
+
+    def take(self, keys: np.ndarray, prints: np.ndarray, last: bool) -> tuple[tuple, tuple]:
+        """``(keys, prints)`` of whole groups, and ``(keys, prints, blocks)``."""
+        keys, prints = np.concatenate([self.keys, keys]), np.concatenate([self.prints, prints])
+        starts = np.r_[0, np.flatnonzero(np.diff(keys)) + 1][: len(keys)]
+        size = np.diff(np.r_[starts, len(keys)])
+        before = np.zeros(len(size), np.int64)
+        if len(keys) and self.open and self.open[0] == keys[0]:
+            before[0] = self.open[1]
+        large = (before > 0) | (size > self.most if self.most else False)
+        held = 0
+        if len(keys) and not last:
+            if large[-1]:
+                self.open = int(keys[-1]), int(before[-1] + size[-1])
+            else:  # the group may go on
+                held = size[-1]
+        self.keys, self.prints = keys[len(keys) - held :], prints[len(keys) - held :]
+        blocks = (np.arange(len(keys)) + np.repeat(before - starts, size)) // max(1, (self.most or 0) // 2)
+        cut = np.repeat(large, size)
+        whole = ~cut
+        whole[len(keys) - held :] = False
+        return (keys[whole], prints[whole]), (keys[cut], prints[cut], blocks[cut])
+
+
+def _verified(keyed: DataFrame, max_bits: int, most: int | None) -> DataFrame:
+    """Links ``(a, b)`` within the groups of one ``key``; rows of groups larger
+    than ``most`` come back instead, as ``a`` with ``key`` and ``block``."""
+
+    def run(batches):
+        groups, waiting, rows = _Groups(most), [], 0
+
+        def compared(last):
+            keys, prints = (np.concatenate([np.empty(0, np.int64), *(b.column(i).to_numpy() for b in waiting)]) for i in (0, 1))
+            waiting.clear()
+            (keys, prints), (cut_keys, cut_prints, blocks) = groups.take(keys, prints, last)
+            a, b = linked(keys, prints.view(np.uint64), max_bits) if len(keys) else (prints, prints)
+            none = pa.nulls(len(a), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), none, none], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(cut_prints), pa.nulls(len(blocks), pa.int64()), pa.array(cut_keys), pa.array(blocks)], names=names)
+
+        for batch in batches:
+            waiting.append(batch)
+            rows += batch.num_rows
+            if rows >= max(1 << 19, len(groups.keys)):
+                yield from compared(last=False)
+                rows = 0
+        yield from compared(last=True)
+
+    names = ["a", "b", "key", "block"]
+    schema = T.StructType([T.StructField(n, T.LongType()) for n in names])
+    return keyed.select("key", "simhash").repartition("key").sortWithinPartitions("key").mapInArrow(run, schema)
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Links ``(a, b)`` between distinct values of ``simhash`` that connect
-    all fingerprints within ``max_bits`` (at most 4) of each other."""
+    all fingerprints within ``max_bits`` (at most 4) of each other.
+
+    Groups of more than ``group_rows`` fingerprints with one key pass through a
+    task without being held or compared there.  Their blocks then meet in
+    pairs, each pair with a key of its own.
+    """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the keys find links of up to {MAX_BITS} bits")
 
@@ -201,36 +271,31 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 for key, rows in keys.of(part.view(np.uint64)):
                     yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(part[rows])], names=["key", "simhash"])
 
-    def verified(batches):
-        held_keys, held_prints = np.empty(0, np.int64), np.empty(0, np.int64)
-        waiting: list[pa.RecordBatch] = []
-        rows = 0
+    keys = prints.select("simhash").distinct().mapInArrow(keyed, "key long, simhash long")
+    found = written(_verified(keys, max_bits, group_rows), "compared")
+    links, cut = found.where("key is null").select("a", "b"), found.where("key is not null")
+    # a join by key alone would bring a large group back into one task
+    blocks = cut.groupBy("key").agg(F.max("block").alias("last")).select("key", "last", F.explode(F.sequence(F.lit(0), "last")).alias("block"))
+    pairs = (
+        cut.join(blocks, ["key", "block"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+        .where("other <> block")
+        .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("key"), F.col("a").alias("simhash"))
+    )
+    return links.union(_verified(pairs, max_bits, None).select("a", "b")).distinct()
 
-        def chunk(last):
-            nonlocal held_keys, held_prints, rows
-            keys = np.concatenate([held_keys, *(b.column(0).to_numpy() for b in waiting)])
-            prints = np.concatenate([held_prints, *(b.column(1).to_numpy() for b in waiting)])
-            waiting.clear()
-            rows = 0
-            whole = len(keys) if last or not len(keys) else int(np.searchsorted(keys, keys[-1]))
-            held_keys, held_prints = keys[whole:], prints[whole:]
-            a, b = linked(keys[:whole], prints[:whole].view(np.uint64), max_bits) if whole else (prints[:0], prints[:0])
-            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
-        for batch in batches:
-            waiting.append(batch)
-            rows += batch.num_rows
-            if rows >= max(1 << 19, len(held_keys)):  # a group that outgrows a chunk is held until it is whole
-                yield chunk(last=False)
-        yield chunk(last=True)
-
-    return (
-        prints.select("simhash").distinct()
-        .mapInArrow(keyed, "key long, simhash long")
-        .repartition("key").sortWithinPartitions("key")
-        .mapInArrow(verified, "a long, b long")
-        .distinct()
-    )
+def _with_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """``rows`` beside the one row of ``facts`` for their ``key``, where
+    ``facts`` says in ``copies`` how many rows have that key.
+
+    Keys that hold more than a partition's share of all rows are fewer than the
+    partitions.  Their facts are broadcast, so that their rows stay spread.
+    """
+    share = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent, others = facts.where(F.col("copies") > share).drop("copies"), facts.where(F.col("copies") <= share).drop("copies")
+    rest = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(frequent), key).union(rest.join(others, key))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -242,15 +307,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     shrinks by half or more, so few rounds are needed; each round is written
     to shared storage.
     """
+
+    def beside_lowest(edges):
+        lowest = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("copies"))
+        return _with_facts(edges, lowest, "a")
+
     links = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = (0, None)
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = written(smaller.union(lowest.select("a", F.col("m").alias("b"))).distinct(), "links")
+        larger = beside_lowest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        larger = written(larger, "links")
+        smaller = beside_lowest(larger).select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
+        links = written(smaller.distinct(), "links")
         now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before:
             break
@@ -268,10 +337,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     are passed over when the smallest is taken.
     """
     prints = written(fingerprint_documents(docs.select(key, text), text, shingle, keeps=(key,)), "simhash")
-    nodes = prints.groupBy("simhash").agg(F.min(key).alias("first"))
+    nodes = prints.groupBy("simhash").agg(F.min(key).alias("first"), F.count("*").alias("copies"))
     parts = connected_components(fingerprint_links(prints, max_bits))
     named = nodes.join(parts, nodes["simhash"] == parts["node"])
-    first = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = named.join(first, "component").select("simhash", F.col("component_id").alias("joined"))
-    alone = nodes.join(named, "simhash", "left").select("simhash", F.coalesce("joined", "first").alias("component_id"))
-    return prints.join(alone, "simhash").select(key, "simhash", "component_id")
+    first = named.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("copies"))
+    named = _with_facts(written(named.select("simhash", "component"), "members"), first, "component").select("simhash", F.col("component_id").alias("joined"))
+    alone = nodes.join(named, "simhash", "left").select("simhash", F.coalesce("joined", "first").alias("component_id"), "copies")
+    return _with_facts(prints, written(alone, "groups"), "simhash").select(key, "simhash", "component_id")

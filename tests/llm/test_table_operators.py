@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tabreg.llm import queries
 from tabreg.llm.fingerprints import fingerprint_documents, likeness, with_next
-from tabreg.llm.near_duplicates import GolayKeys, connected_components, linked, near_duplicates, simhash
+from tabreg.llm.near_duplicates import GolayKeys, _Groups, connected_components, fingerprint_links, linked, near_duplicates, simhash
 from tabreg.llm.sharding import assign_shards, deal
 
 
@@ -57,6 +57,34 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted((str(r.doc_id), r.component_id) for r in got) == want
 
 
+def test_large_key_groups_are_compared_in_blocks(spark):
+    rng = np.random.default_rng(3)
+    # few differing bits: thousands of fingerprints share each key
+    low = rng.choice(1 << 16, 1500, replace=False)
+    prints = [int(p) for p in low] + [int(p) << 40 for p in low[:500]]
+    df = spark.createDataFrame([(p,) for p in prints], "simhash long")
+
+    def components(links):
+        return {tuple(r) for r in connected_components(links).collect()}
+
+    for bits in (1, 2):
+        want = components(fingerprint_links(df, bits))
+        assert components(fingerprint_links(df, bits, group_rows=100)) == want
+
+
+def test_blocks_don_t_depend_on_how_rows_arrive():
+    keys = np.repeat([1, 2, 3, 4, 5], [3, 25, 10, 11, 4])
+    prints = np.arange(len(keys))
+    for size in (1, 4, 7, 26, 60):
+        groups, whole, cut = _Groups(10), [], []
+        for at in range(0, len(keys), size):
+            found = groups.take(keys[at : at + size], prints[at : at + size], last=at + size >= len(keys))
+            whole += zip(*found[0])
+            cut += zip(*found[1])
+        assert whole == [(k, p) for k, p in zip(keys, prints) if k in (1, 3, 5)]
+        assert cut == [(k, p, (p - (3 if k == 2 else 38)) // 5) for k, p in zip(keys, prints) if k in (2, 4)]
+
+
 @pytest.mark.parametrize("rows, copies", [(0, 0), (5, 0), (1000, 0), (50, 25_000)])
 def test_shards_are_even_and_slots_gapless(spark, rows, copies):
     docs = spark.range(rows).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("old").alias("shard"))
