@@ -3,7 +3,8 @@
 ``run(spark, folder)`` reads the ``documents`` table of a folder of Parquet
 tables, applies ``STAGES`` in order and returns the last stage's result.  Every
 stage is written to shared storage and read again, so a lost executor costs
-one stage at most.  All stages but the last return the columns of
+one stage at most; what a stage leaves there is deleted once the next one is
+written.  All stages but the last return the columns of
 ``documents``; null texts leave at the first one.
 """
 
@@ -17,7 +18,7 @@ from tabreg.llm.decontamination import find_benchmark_text
 from tabreg.llm.language import UNDETERMINED, identify_language, language_samples
 from tabreg.llm.near_duplicates import near_duplicates
 from tabreg.llm.queries import held_out
-from tabreg.llm.rows import written
+from tabreg.llm.rows import noted_folders, remove_written, written
 from tabreg.llm.secrets import redact_secrets
 from tabreg.sources.tables import read_table
 
@@ -28,11 +29,15 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language: null, empty, or no letters."""
+    """Drop documents without any text in a language: null, empty, or no letters.
+    Documents whose ``lang`` is missing get the one their text is written in."""
     samples = language_samples(docs.where(~held_out()).select("doc_id", "text", "lang"))
     judged = identify_language(_packed(docs), samples, keeps=("document",))
     # without labelled documents there is nothing to judge by, and all stay
-    return judged.where(F.col("lang_pred") != UNDETERMINED).select("document.*") if samples else docs
+    if not samples:
+        return docs
+    columns = [F.coalesce("document.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns]
+    return judged.where(F.col("lang_pred") != UNDETERMINED).select(*columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,6 +80,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table under ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
+    earlier: list[str] = []
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with noted_folders() as folders:
+            docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        remove_written(spark, earlier + folders[:-1])
+        earlier = folders[-1:]
     return docs

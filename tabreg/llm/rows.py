@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,7 @@ from tabreg.conf import checkpoint_root
 SLICE_ROWS = 256
 
 _prepared: dict[str, Callable] = {}
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
 
 
 def _prepare(token: str, make: Callable[[], Callable]) -> Callable:
@@ -65,4 +68,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tabreg-llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if (noted := _noted.get()) is not None:
+        noted.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def noted_folders() -> Iterator[list[str]]:
+    """The folders that ``written`` makes within the block, in order."""
+    folders: list[str] = []
+    token = _noted.set(folders)
+    try:
+        yield folders
+    finally:
+        _noted.reset(token)
+
+
+def remove_written(spark: SparkSession, folders: list[str]) -> None:
+    """Delete noted folders that nothing reads any more."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

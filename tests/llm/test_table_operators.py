@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tabreg.conf import checkpoint_root
 from tabreg.llm import queries
 from tabreg.llm.fingerprints import fingerprint_documents, likeness, with_next
 from tabreg.llm.near_duplicates import GolayKeys, _Groups, connected_components, fingerprint_links, linked, near_duplicates, simhash
+from tabreg.llm.rows import noted_folders
 from tabreg.llm.sharding import assign_shards, deal
 
 
@@ -158,6 +162,24 @@ def test_pipeline_keeps_clean_documents_once(spark, odd_dir):
     assert out.where(F.col("text") == one.text).count() == 1 or one.text in hit or len(one.text) < 100
 
 
+def test_pipeline_fills_missing_languages_and_leaves_one_table(spark, small_dir, tmp_path):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    missing = F.col("doc_id") % 10 == 0
+    docs.withColumn("lang", F.when(~missing, F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{small_dir}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    with noted_folders() as folders:
+        found = corpus_pipeline.keep_known_languages(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert not folders
+    both = found.where(missing).join(docs.select("doc_id", F.col("lang").alias("written")), "doc_id")
+    assert both.count() > 5 and both.where("not lang <=> written").count() == 0
+
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "tabreg-llm"
+    before = set(root.glob("*"))
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert out.where("lang is null").count() == 0 < out.count()
+    assert [p.name.split("-")[0] for p in set(root.glob("*")) - before] == ["tokens"]
+
+
 def find_items(spark, base):
     from tabreg.llm.decontamination import find_benchmark_text
 
