@@ -170,8 +170,11 @@ def level_counts(tables: dict[str, DataFrame], cols: tuple[str, ...]) -> DataFra
 
 def bins_required(tables: dict[str, DataFrame], cols: tuple[str, ...], max_bins: int = 32) -> DataFrame:
     """Levels per column against a bin limit: bins needed with and without
-    an extra level for unseen values, and whether the limit suffices."""
-    lv = level_counts(tables, cols)
+    an extra level for unseen values, and whether the limit suffices.  Columns
+    without values need none."""
+    found = level_counts(tables, cols)
+    every = found.sparkSession.createDataFrame([(t, c) for t in tables for c in cols], "table_name string, column_name string")
+    lv = every.join(found, ["table_name", "column_name"], "left").withColumn("levels", F.coalesce("levels", F.lit(0)))
     return lv.select(
         "table_name",
         "column_name",

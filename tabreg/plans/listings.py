@@ -81,22 +81,32 @@ def keyed_split(spark: SparkSession, base: str) -> DataFrame:
     return keyed_sides(prices(spark, base), "id", 0.7, 0)
 
 
+def _with_empty(sizes: DataFrame, group: str, groups: list, counts: tuple[str, ...]) -> DataFrame:
+    """One row for each of ``groups``, with zeros where ``sizes`` has none."""
+    every = sizes.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, groups))).alias(group))
+    return every.join(sizes, group, "left").select(group, *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+
+
 def random_split(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Row-wise seeded 70/30 split, kept as one table partitioned by side;
-    sizes of both sides."""
+    sizes of both sides, empty or not."""
     # One draw per row decides its side, so the sides cover the table whatever the partitioning.
     side = F.when(F.rand(0) < 0.7, "train").otherwise("test")
     out = out or f"{job_dir(spark, 'random_split')}/sides"
-    prices(spark, base).withColumn("side", side).write.partitionBy("side").parquet(out)
-    sides = spark.read.parquet(out)
-    return sides.groupBy("side").agg(F.count(F.lit(1)).alias("rows"))
+    rows = prices(spark, base).withColumn("side", side)
+    rows.write.partitionBy("side").parquet(out)
+    # an empty table leaves no files to take the columns from
+    sides = spark.read.schema(rows.schema).parquet(out)
+    return _with_empty(sides.groupBy("side").agg(F.count(F.lit(1)).alias("rows")), "side", ["train", "test"], ("rows",))
 
 
 def kfold_assign(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
-    """Fold sizes (distinct ids and rows) of the keyed k-fold assignment."""
+    """Fold sizes (distinct ids and rows) of the keyed k-fold assignment, also
+    of empty folds."""
     df = prices(spark, base).select("id", fold_of("id", k).alias("fold"))
     per_id = df.groupBy("fold", "id").agg(F.count(F.lit(1)).alias("n"))
-    return per_id.groupBy("fold").agg(F.count(F.lit(1)).alias("ids"), F.sum("n").alias("rows"))
+    sizes = per_id.groupBy("fold").agg(F.count(F.lit(1)).alias("ids"), F.sum("n").alias("rows"))
+    return _with_empty(sizes, "fold", list(range(k)), ("ids", "rows"))
 
 
 # ---------------------------------------------------------------- encoding
@@ -165,8 +175,10 @@ def metrics_by_shop(spark: SparkSession, base: str) -> DataFrame:
 def metrics_by_brand(spark: SparkSession, base: str) -> DataFrame:
     """Held-out errors per raw brand value, with each brand's share of rows."""
     _, scored = default_holdout(spark, base)
-    # One row per brand: small enough to keep while its total is summed.
-    per = regression_metrics(scored, by=("brand",), metrics=("n", "rmse", "mae")).cache()
+    # written, so that the model scores once for the errors and their total
+    out = f"{job_dir(spark, 'metrics_by_brand')}/errors"
+    regression_metrics(scored, by=("brand",), metrics=("n", "rmse", "mae")).write.parquet(out)
+    per = spark.read.parquet(out)
     total = per.agg(F.sum("n")).first()[0]
     return per.select("brand", "n", "rmse", "mae", (F.col("n") / F.lit(total)).alias("share"))
 

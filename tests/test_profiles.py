@@ -29,3 +29,13 @@ def test_cardinality_within_five_percent_of_exact(spark, scale):
         exact = df.agg(*[F.countDistinct(c).alias(c) for c in CATEGORIES]).first()
         for c in CATEGORIES:
             assert abs(got[(table, c)] - exact[c]) <= 0.05 * exact[c], (table, c)
+
+
+def test_reports_cover_empty_tables(spark, small_dir, tmp_path):
+    for name in ("gem_prices", "gem_prices_ja"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    base = str(tmp_path)
+    assert sorted(map(tuple, listings.kfold_assign(spark, base).collect())) == [(0, 0, 0), (1, 0, 0), (2, 0, 0)]
+    assert sorted(map(tuple, listings.random_split(spark, base).collect())) == [("test", 0), ("train", 0)]
+    bins = listings.bins_required(spark, base).collect()
+    assert len(bins) == 8 and {tuple(r)[2:] for r in bins} == {(0, 0, 1, True)}
