@@ -73,7 +73,7 @@ def tree_table(spark: SparkSession, model: PriceModel, path: str) -> DataFrame:
         n["prediction"].alias("prediction"),
         F.when(~is_leaf, n["gain"]).alias("gain"),
         n["impurity"].alias("impurity"),
-        n["rawCount"].alias("rows"),
+        n["impurityStats"][0].cast("long").alias("rows"),
     )
     out = out.join(_left_categories(spark, model, nodes), ["tree", "node"], "left")
     # One row per tree: at most max_iter rows.
@@ -96,7 +96,7 @@ def split_rows(spark: SparkSession, model: PriceModel, path: str) -> list[list[d
     nodes = spark.read.parquet(f"{path}/data").select(
         "treeID", n["id"].alias("node"), n["leftChild"].alias("left"), n["rightChild"].alias("right"), n["split"]["featureIndex"].alias("slot"),
         n["split"]["numCategories"].alias("levels"), n["split"]["leftCategoriesOrThreshold"].alias("goes_left"), n["prediction"].alias("prediction"),
-        n["rawCount"].alias("rows"),
+        n["impurityStats"][0].cast("long").alias("rows"),
     )
     trees: dict[int, list[dict]] = {}
     for row in nodes.orderBy("treeID", "node").collect():

@@ -73,7 +73,7 @@ def score_unpriced_batch(
 def gbt_model_trees(spark: SparkSession, base: str) -> DataFrame:
     """The default holdout model's trees, one row per node."""
     train, _ = usable_split(spark, base)
-    model = fit_price_model(train, LISTING_SPEC, DEFAULT_SETTINGS, handle_invalid="skip")
+    model = fit_price_model(train, LISTING_SPEC, DEFAULT_SETTINGS, handle_invalid="skip", group=False)
     return tree_table(spark, model, f"{job_dir(spark, 'gbt_model_trees')}/trees")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabreg.operators import tuning
 from tabreg.operators.metrics import regression_metrics
 from tabreg.operators.model import BinsError, PriceModel, TreeSettings, fit_price_model
+from tabreg.operators.splitting import kfold_assign
 from tabreg.operators.trees import OTHER_LEVEL, tree_table
 from tabreg.plans import items
 from tabreg.spec import FeatureSpec
@@ -137,6 +138,40 @@ def test_resumed_search_reuses_recorded_fits(spark, small_dir, tmp_path):
         assert second.mean_rmse(c.number) == pytest.approx(fresh.mean_rmse(c.number), rel=1e-12)
 
 
+def _repeated(spark):
+    """Listings whose features repeat with other prices."""
+    rows = [(i, "AB"[i % 2], i % 3, 10 * (i % 2) + 7 * (i % 3) + i % 5) for i in range(60)]
+    return spark.createDataFrame(rows, "id BIGINT, shop STRING, weight INT, price INT"), FeatureSpec("price", ("shop",), ("weight",))
+
+
+def test_equal_listings_are_fitted_as_one_row_with_the_same_trees(spark, tmp_path):
+    df, spec = _repeated(spark)
+    together, apart = (fit_price_model(df, spec, TreeSettings(3, 2, 0.5), group=g) for g in (True, False))
+    nodes = [tree_table(spark, m, str(tmp_path / n)).drop("impurity").orderBy("tree", "node").collect() for n, m in (("a", together), ("b", apart))]
+    for a, b in zip(*nodes, strict=True):
+        assert (a.feature, a.threshold, a.categories, a.rows) == (b.feature, b.threshold, b.categories, b.rows)
+        assert a.prediction == pytest.approx(b.prediction, abs=1e-9)
+    raw = spark.read.parquet(str(tmp_path / "a/data")).where("nodeData.id = 0 and treeID = 0").first().nodeData
+    assert raw.rawCount < 60 and raw.impurityStats[0] == 60
+
+
+def test_extra_level_fits_where_each_level_has_one_kind_of_listing(spark):
+    df = spark.createDataFrame([("A", 1, 10), ("A", 1, 12), ("B", 1, 30)], "shop STRING, weight INT, price INT")
+    model = fit_price_model(df, FeatureSpec("price", ("shop",), ("weight",)), TreeSettings(1, 1, max_bins=2), "keep")
+    assert sorted(r.prediction for r in model.predict(df).collect()) == pytest.approx([11, 11, 30])
+
+
+def test_fold_errors_count_every_listing(spark):
+    """Also where listings of a fold share their features but not their price."""
+    df, spec = _repeated(spark)
+    search = tuning.cross_validate(df, spec, TreeSettings(3, 2, 0.5))
+    folds = kfold_assign(df, 3, 0, "id").cache()
+    for s in search.fold_scores().collect():
+        model = fit_price_model(folds.where(F.col("fold") != s.fold), spec, TreeSettings(3, 2, 0.5))
+        want = regression_metrics(model.predict(folds.where(F.col("fold") == s.fold))).first()
+        assert (s.n_scored, s.rmse) == (want.n, pytest.approx(want.rmse))
+
+
 def _walk(nodes, row):
     total = 0.0
     for tree in sorted({n["tree"] for n in nodes}):
