@@ -3,6 +3,7 @@ and monthly retraining against keeping the old model."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 from functools import reduce
 
@@ -24,6 +25,8 @@ from tabreg.spec import LISTING_SPEC, FeatureSpec
 
 #: Months from here on are scored; the old model knows what arrived before.
 FIRST_MONTH = date(2026, 7, 1)
+#: Months whose models are fitted side by side.
+FITS_AT_ONCE = 3
 
 
 def linear_pipeline(spec: FeatureSpec) -> Pipeline:
@@ -70,12 +73,16 @@ def monthly_retraining(spark: SparkSession, base: str, out: str | None = None) -
     rows = usable.withColumn("month", utc_month("listed_at").cast("date")).where(F.col("month") >= F.lit(FIRST_MONTH))
     # calendar months: a handful
     months = sorted(r[0] for r in rows.select("month").distinct().collect())
-    trained = {}
-    for month in sorted({FIRST_MONTH, *months}):
+
+    def retrain(month: date) -> tuple[date, int]:
         start = datetime(month.year, month.month, 1, tzinfo=timezone.utc)
         known = usable.where(F.col("ingested_at") < F.lit(start))
-        trained[month] = known.count()
         fit_price_model(known, LISTING_SPEC, DEFAULT_SETTINGS, handle_invalid="skip").save(f"{out}/month={month}")
+        return month, known.count()
+
+    # fits alone leave cores idle between their many short passes
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
+        trained = dict(pool.map(retrain, sorted({FIRST_MONTH, *months})))
 
     old = PriceModel.load(f"{out}/month={FIRST_MONTH}")
 
