@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tabreg.operators import model as model_module
 from tabreg.operators import tuning
 from tabreg.operators.metrics import regression_metrics
 from tabreg.operators.model import BinsError, PriceModel, TreeSettings, fit_price_model
@@ -161,6 +162,30 @@ def test_extra_level_fits_where_each_level_has_one_kind_of_listing(spark):
     assert sorted(r.prediction for r in model.predict(df).collect()) == pytest.approx([11, 11, 30])
 
 
+def test_fits_of_few_rows_take_few_partitions(spark, monkeypatch):
+    """However many partitions the session's shuffles have."""
+    df, spec = _repeated(spark)
+    fitted = []
+
+    def noted(encoded, *args):
+        fitted.append(encoded.rdd.getNumPartitions())
+        return fit_trees(encoded, *args)
+
+    fit_trees = model_module.fit_trees
+    monkeypatch.setattr(model_module, "fit_trees", noted)
+    monkeypatch.setattr(tuning, "fit_trees", noted)
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        fit_price_model(df, spec, TreeSettings(1, 1))
+        tuning.cross_validate(df, spec, TreeSettings(1, 1))
+        encoded = df.repartition(40)
+        assert model_module.gathered(encoded, 40 * model_module.ROWS_PER_PARTITION) is encoded
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", setting)
+    assert len(fitted) == 4 and max(fitted) <= model_module.FEWEST_PARTITIONS
+
+
 def test_fold_errors_count_every_listing(spark):
     """Also where listings of a fold share their features but not their price."""
     df, spec = _repeated(spark)
