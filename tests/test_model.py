@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabreg.operators import model as model_module
 from tabreg.operators import tuning
+from tabreg.operators.indexing import fit_indexer, indexer_labels, indexer_of, label_counts
 from tabreg.operators.metrics import regression_metrics
 from tabreg.operators.model import BinsError, PriceModel, TreeSettings, fit_price_model
 from tabreg.operators.splitting import kfold_assign
@@ -197,6 +198,28 @@ def test_fold_errors_count_every_listing(spark):
         assert (s.n_scored, s.rmse) == (want.n, pytest.approx(want.rmse))
 
 
+def test_a_search_counts_labels_once_for_all_folds(spark, monkeypatch):
+    """And each fold's fits know the labels of the other folds, by their number of rows."""
+    df, spec = _repeated(spark)
+    df = df.union(spark.createDataFrame([(i, "C", 1, 5) for i in (0, 0, 1)], df.schema))
+    passes, used = [], []
+
+    def counting(*args):
+        passes.append(args)
+        return label_counts(*args)
+
+    def noted(*args):
+        used.append(indexer_of(*args))
+        return used[-1]
+
+    monkeypatch.setattr(tuning, "label_counts", counting)
+    monkeypatch.setattr(tuning, "indexer_of", noted)
+    tuning.cross_validate(df, spec, TreeSettings(1, 1))
+    folds = kfold_assign(df, 3, 0, "id").cache()
+    want = [indexer_labels(fit_indexer(folds.where(F.col("fold") != k), spec.categorical)) for k in range(3)]
+    assert len(passes) == 1 and sorted(map(str, map(indexer_labels, used))) == sorted(map(str, want))
+
+
 def _walk(nodes, row):
     total = 0.0
     for tree in sorted({n["tree"] for n in nodes}):
