@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabreg.conf import many_folders
 from tabreg.spec import LISTING_COLUMNS
 
 # Typed schema of a loaded export line.
@@ -64,7 +65,8 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     split's lines, so a very large export does not pile onto one task.
     The line reader drops a leading byte-order mark from the raw first line.
     """
-    lines = export_lines(spark.read.schema(EXPORT_FILE_SCHEMA).option("lineSep", "\n").text(folder))
+    with many_folders(spark):
+        lines = export_lines(spark.read.schema(EXPORT_FILE_SCHEMA).option("lineSep", "\n").text(folder))
     return number_export_lines(lines)
 
 

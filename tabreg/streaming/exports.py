@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.conf import make_folder
+from tabreg.conf import make_folder, many_folders
 from tabreg.sources.exports import EXPORT_FILE_SCHEMA, check_lines, export_lines, loaded_lines, number_export_lines, rejected_lines
 from tabreg.streaming.common import run_available
 
@@ -26,7 +26,8 @@ FILES_PER_BATCH = 5_000
 
 def _append_new_lines(batch: DataFrame, table: str) -> None:
     folder = F.floor(F.col("export_id") / EXPORTS_PER_FOLDER).cast("long")
-    checked = check_lines(number_export_lines(batch).dropDuplicates(["export_id", "line_no"])).withColumn("export_group", folder)
+    # checked first: typed values are far smaller than parsed lines to shuffle
+    checked = check_lines(number_export_lines(batch)).dropDuplicates(["export_id", "line_no"]).withColumn("export_group", folder)
     # one id per file of the micro-batch
     ids = [r[0] for r in batch.select("export_id").distinct().collect()]
     groups = {i // EXPORTS_PER_FOLDER for i in ids}
@@ -42,14 +43,15 @@ def load_exports_stream(
     """Load every export file that landed since the last run, then stop."""
     make_folder(spark, table)
     reader = spark.readStream.schema(EXPORT_FILE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = export_lines(reader.option("lineSep", "\n").text(folder))
-    query = (
-        lines.writeStream.foreachBatch(lambda df, batch_id: _append_new_lines(df, table))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
+    with many_folders(spark):
+        lines = export_lines(reader.option("lineSep", "\n").text(folder))
+        query = (
+            lines.writeStream.foreachBatch(lambda df, batch_id: _append_new_lines(df, table))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_available(query)
 
 
 def read_rejected(spark: SparkSession, table: str) -> DataFrame:

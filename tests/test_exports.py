@@ -191,6 +191,24 @@ def test_lines_are_kept_once_when_exports_land_again(spark, tmp_path):
     assert [(r.line_no, r.reason) for r in read_rejected(spark, table).collect()] == [(3, "id")]
 
 
+def test_many_export_folders_are_listed_by_few_tasks(spark, tmp_path):
+    """Made-up exports, more than any other step here has tasks."""
+    folders = 4 * spark.sparkContext.defaultParallelism + 40
+    for e in range(folders):
+        _write_export(tmp_path / "landing", e, f"id,material,shape,weight,brand,shop,price\n{e},Gold,Ring,3,B,Shop,10\n")
+    tracker, group = spark.sparkContext.statusTracker(), "before the exports are listed"
+    spark.sparkContext.setJobGroup(group, group)
+    spark.sparkContext.parallelize([0], 1).count()
+    job = max(tracker.getJobIdsForGroup(group))
+    load_exports_stream(spark, *(str(tmp_path / p) for p in ("landing", "table", "checkpoint")))
+    assert read_export_files(spark, str(tmp_path / "landing")).count() == 2 * folders
+    assert read_loaded(spark, str(tmp_path / "table")).count() == folders
+    tasks = []
+    while (info := tracker.getJobInfo(job := job + 1)) is not None:
+        tasks += [stage.numTasks for s in info.stageIds if (stage := tracker.getStageInfo(s))]
+    assert tasks and max(tasks) < folders
+
+
 def test_price_model_from_export_files(spark, tmp_path):
     """Made-up exports whose price follows from material and weight."""
     header = "id,material,shape,weight,brand,shop,price\n"
