@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -198,6 +199,27 @@ def test_fold_errors_count_every_listing(spark):
         assert (s.n_scored, s.rmse) == (want.n, pytest.approx(want.rmse))
 
 
+def test_a_search_groups_listings_once_for_all_folds(spark, monkeypatch):
+    """A fold's rows are shuffled twice: grouped with all others, and dealt out encoded."""
+    df, spec = _repeated(spark)
+    shuffles = []
+
+    def noted(encoded, *args):
+        plan = re.sub(r"#\d+L?", "", encoded._jdf.queryExecution().executedPlan().toString())
+        shuffles.append(set(re.findall(r"Exchange hashpartitioning\(.*?\)", plan)))
+        return fit_trees(encoded, *args)
+
+    fit_trees = tuning.fit_trees
+    monkeypatch.setattr(tuning, "fit_trees", noted)
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        tuning.cross_validate(df, spec, TreeSettings(1, 1))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", setting)
+    assert [len(s) for s in shuffles] == [2, 2, 2]
+
+
 def test_a_search_counts_labels_once_for_all_folds(spark, monkeypatch):
     """And each fold's fits know the labels of the other folds, by their number of rows."""
     df, spec = _repeated(spark)
